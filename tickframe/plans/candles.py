@@ -138,6 +138,11 @@ def clean_candle_lines(lines: DataFrame, as_of=None) -> DataFrame:
     return last.filter(valid_candle())
 
 
+def clean_candle_lines_from_bars(bars: DataFrame) -> DataFrame:
+    """Clean candles from the winning line of each bar key: apply the candle rules."""
+    return bars.filter(valid_candle()).select(*CANDLE_COLUMNS)
+
+
 def clean_candles(raw: DataFrame, as_of=None) -> DataFrame:
     """Clean candles from raw lines: one row per surviving (symbol, interval, open_time)."""
     return clean_candle_lines(parse_kline_lines(raw), as_of).select(*CANDLE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,19 +25,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir``),
-    which must name storage that every executor can reach.
+    which must name storage that every executor can reach.  Only a local-mode
+    session without one gets a fresh temporary folder, since there the driver
+    and the executors share one machine.
     """
-    ck = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ck = sc.getCheckpointDir()
     if not ck:
-        ck = spark.conf.get("spark.checkpoint.dir", None)
-        if ck:
-            spark.sparkContext.setCheckpointDir(ck)
-            ck = spark.sparkContext.getCheckpointDir()
-    if not ck:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so intermediate tables and stream checkpoints survive executor loss"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "so intermediate tables and stream checkpoints survive executor loss"
+            )
+        ck = sc.getCheckpointDir()
     return ck.rstrip("/")
 
 
