@@ -21,7 +21,7 @@ from tickframe.plans import market as M
 from tickframe.plans import model as ML
 from tickframe.plans import reports as R
 from tickframe.plans import sentiment as S
-from tickframe.session import ensure_utc, new_work_path
+from tickframe.session import ensure_utc, new_work_path, shared_dir
 from tickframe.sources import payloads as P
 from tickframe.sources import sinks
 from tickframe.sources.tables import read_table
@@ -295,15 +295,21 @@ def approx_volatility_median_by_interval(spark: SparkSession, data_dir: str) ->
 # ------------------------------------------------------------------ model
 
 
+def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle features with a direction label, materialised once in the shared
+    checkpoint folder: the split reads them several times (class counts, hash
+    bucket counts, the split itself), and the model fit iterates over them."""
+    shared_dir(spark)
+    return ML.label_direction(candle_features(spark, data_dir)).checkpoint(eager=True)
+
+
 def baseline_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    feats = ML.label_direction(candle_features(spark, data_dir))
-    split = ML.stratified_split(feats, "label", test_share, seed)
+    split = ML.stratified_split(_labelled_features(spark, data_dir), "label", test_share, seed)
     return split.select("symbol", "interval", "open_time", "label", "split")
 
 
 def baseline_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    feats = ML.label_direction(candle_features(spark, data_dir))
-    split = ML.stratified_split(feats, "label").checkpoint()
+    split = ML.stratified_split(_labelled_features(spark, data_dir), "label").checkpoint()
     model_path = model_path or new_work_path(spark, "baseline-model")
     return ML.baseline_report(split, model_path)
 
