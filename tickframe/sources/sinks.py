@@ -32,10 +32,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# An unquoted empty cell is null and a quoted one ("") the empty string.  The
+# reader marks unquoted empty cells with this token, which never occurs in
+# feed text, so the two stay apart after the read.
+_READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header; every column is text, named by the header."""
     try:
-        return spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="false").csv(path)
+        return spark.read.options(
+            **CSV_OPTIONS, multiLine="true", inferSchema="false", nullValue=_READ_NULL_TOKEN
+        ).csv(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(path) from exc
