@@ -540,7 +540,7 @@ def _expand_sql_macros(sql: str) -> str:
 
 PARSED_KLINE_LINES_SQL = _expand_sql_macros(PARSED_KLINE_LINES_SQL)
 
-CLEAN_CANDLES_SQL = (
+CLEAN_CANDLE_LINES_SQL = (
     "WITH p AS (" + PARSED_KLINE_LINES_SQL + r"""),
 closed AS (
   SELECT * FROM p
@@ -554,10 +554,7 @@ last AS (
   SELECT * FROM closed
   QUALIFY row_number() OVER (PARTITION BY symbol, "interval", open_time ORDER BY line_id DESC) = 1
 )
-SELECT open_time, open, high, low, close, volume, close_time, quote_asset_volume,
-       number_of_trades, taker_buy_base_asset_volume, taker_buy_quote_asset_volume,
-       symbol, "interval"
-FROM last
+SELECT * FROM last
 WHERE close_time > open_time AND open > 0 AND high > 0 AND low > 0 AND close > 0
   AND volume >= 0 AND quote_asset_volume >= 0 AND number_of_trades >= 0
   AND taker_buy_base_asset_volume >= 0 AND taker_buy_quote_asset_volume >= 0
@@ -565,6 +562,12 @@ WHERE close_time > open_time AND open > 0 AND high > 0 AND low > 0 AND close > 0
 """
 )
 
+CLEAN_CANDLES_SQL = (
+    "SELECT open_time, open, high, low, close, volume, close_time, quote_asset_volume,\n"
+    "       number_of_trades, taker_buy_base_asset_volume, taker_buy_quote_asset_volume,\n"
+    '       symbol, "interval"\nFROM (' + CLEAN_CANDLE_LINES_SQL + ")"
+)
+
 
 def _fin(x: str) -> str:
     return f"(CASE WHEN isfinite({x}) THEN {x} END)"
@@ -629,3 +632,153 @@ def _features_sql() -> str:
 
 
 CANDLE_FEATURES_SQL = _features_sql()
+
+
+# Reports over clean candles, as independent statements of the same rules.
+
+CANDLE_GAP_REPORT_SQL = (
+    "WITH c AS (" + CLEAN_CANDLES_SQL + r"""),
+s AS (
+  SELECT symbol, "interval", open_time,
+         lag(open_time) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS prev_open_time
+  FROM c
+)
+SELECT symbol, "interval", open_time, prev_open_time,
+       CAST(floor((epoch_us(open_time) - epoch_us(prev_open_time)) / 1000000.0) AS BIGINT) AS step_seconds
+FROM s
+WHERE prev_open_time IS NOT NULL
+  AND coalesce(epoch_us(open_time) - epoch_us(prev_open_time) <>
+      CASE "interval" WHEN '1s' THEN 1000000 WHEN '1h' THEN 3600000000
+                      WHEN '4h' THEN 14400000000 WHEN '1d' THEN 86400000000 END, true)
+"""
+)
+
+CANDLE_COVERAGE_SUMMARY_SQL = (
+    'SELECT symbol, "interval", min(open_time) AS first_open_time, max(open_time) AS last_open_time,\n'
+    "       count(*) AS bars\nFROM (" + CLEAN_CANDLES_SQL + ')\nGROUP BY symbol, "interval"'
+)
+
+SYMBOL_ROW_COUNTS_SQL = "SELECT symbol, count(*) AS rows FROM kline_rows GROUP BY symbol"
+
+_RAW_KLINE_COLUMNS = ["line_id", "feed_file", "line_no", "fetched_at", *KLINE_TEXT_COLUMNS]
+
+MISSING_VALUE_PROFILE_SQL = (
+    "SELECT column_name, missing FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS missing "
+        "FROM kline_rows"
+        for c in _RAW_KLINE_COLUMNS
+    )
+    + "\n) WHERE missing > 0"
+)
+
+CANDLE_CLEANING_AUDIT_SQL = (
+    "WITH p AS (" + PARSED_KLINE_LINES_SQL + r"""),
+f AS (
+  SELECT *,
+    coalesce(close_time <= (now() AT TIME ZONE 'UTC'), false) AS closed,
+    (symbol IS NOT NULL AND "interval" IS NOT NULL AND open_time IS NOT NULL AND close_time IS NOT NULL
+     AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+     AND volume IS NOT NULL AND quote_asset_volume IS NOT NULL AND number_of_trades IS NOT NULL
+     AND taker_buy_base_asset_volume IS NOT NULL AND taker_buy_quote_asset_volume IS NOT NULL) AS complete
+  FROM p
+),
+b AS (
+  SELECT *, max(CASE WHEN closed AND complete THEN line_id END)
+            OVER (PARTITION BY symbol, "interval", open_time) AS best
+  FROM f
+),
+s AS (
+  SELECT CASE WHEN NOT closed THEN 2 WHEN NOT complete THEN 3 WHEN line_id <> best THEN 4
+              WHEN NOT coalesce(close_time > open_time AND open > 0 AND high > 0 AND low > 0 AND close > 0
+                   AND volume >= 0 AND quote_asset_volume >= 0 AND number_of_trades >= 0
+                   AND taker_buy_base_asset_volume >= 0 AND taker_buy_quote_asset_volume >= 0
+                   AND high >= greatest(open, close) AND low <= least(open, close) AND high >= low, false)
+              THEN 5 ELSE 6 END AS step_no
+  FROM b
+),
+counts AS (
+  SELECT step_no, count(*) AS n FROM s GROUP BY step_no
+  UNION ALL SELECT 1, count(*) FROM kline_rows
+),
+steps(step_no, step) AS (
+  VALUES (1, 'input'), (2, 'unclosed_or_no_close'), (3, 'missing_value'),
+         (4, 'duplicate'), (5, 'invalid'), (6, 'output')
+)
+SELECT step, CAST(steps.step_no AS INTEGER) AS step_no, CAST(coalesce(n, 0) AS BIGINT) AS rows
+FROM steps LEFT JOIN counts USING (step_no)
+"""
+)
+
+LATEST_CANDLES_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+    '(PARTITION BY symbol, "interval" ORDER BY open_time DESC) AS rn FROM ('
+    + CLEAN_CANDLES_SQL + ")) WHERE rn <= 730"
+)
+
+EMA_SERIES_SQL = (
+    "WITH c AS (" + CLEAN_CANDLES_SQL + "),\ne AS (\n  SELECT symbol, \"interval\", open_time, "
+    "list_filter(list(close) OVER (PARTITION BY symbol, \"interval\" ORDER BY open_time "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), lambda v: isfinite(v)) AS xs\n  FROM c\n)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT symbol, \"interval\", open_time, CAST({n} AS INTEGER) AS span, "
+        f"CASE WHEN len(xs) > 0 THEN list_reduce(xs, lambda s, v: {1 - 2.0 / (n + 1)!r} * s + "
+        f"{2.0 / (n + 1)!r} * v) END AS ema FROM e"
+        for n in EMA_SPANS
+    )
+)
+
+RESTATED_BARS_SQL = (
+    "WITH p AS (" + PARSED_KLINE_LINES_SQL + r""")
+SELECT symbol, "interval", open_time, count(*) AS versions,
+       arg_min_null(close, line_id) AS first_close, arg_max_null(close, line_id) AS last_close,
+       arg_min_null(fetched_at, line_id) AS first_fetched_at, arg_max_null(fetched_at, line_id) AS last_fetched_at
+FROM p
+WHERE open_time IS NOT NULL
+GROUP BY symbol, "interval", open_time
+HAVING count(DISTINCT (close, volume)) >= 2
+"""
+)
+
+FEED_FRESHNESS_SQL = (
+    "WITH c AS (" + CLEAN_CANDLE_LINES_SQL + r"""),
+d AS (SELECT symbol, "interval", epoch_us(fetched_at) - epoch_us(close_time) AS delay_us FROM c)
+SELECT symbol, "interval", count(*) AS bars,
+       CAST(count(*) FILTER (WHERE delay_us > 86400000000) AS BIGINT) AS late_bars,
+       CAST(count(*) FILTER (WHERE delay_us < 0) AS BIGINT) AS early_bars,
+       CAST(max(floor(delay_us / 1000000.0)) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY symbol, "interval"
+"""
+)
+
+INTRADAY_TO_DAILY_BARS_SQL = (
+    "WITH c AS (" + CLEAN_CANDLES_SQL + r""")
+SELECT symbol, "interval" AS source_interval, CAST(open_time AS DATE) AS date,
+       arg_min(open, open_time) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) AS close, sum(volume) AS volume,
+       sum(quote_asset_volume) AS quote_asset_volume, sum(number_of_trades) AS number_of_trades,
+       sum(taker_buy_base_asset_volume) AS taker_buy_base_asset_volume,
+       sum(taker_buy_quote_asset_volume) AS taker_buy_quote_asset_volume, count(*) AS bars
+FROM c WHERE "interval" <> '1d'
+GROUP BY symbol, "interval", CAST(open_time AS DATE)
+"""
+)
+
+LISTING_WINDOW_VIOLATIONS_SQL = (
+    "WITH c AS (" + CLEAN_CANDLES_SQL + r"""),
+l AS (SELECT upper(trim(symbol)) AS symbol, listed_at, delisted_at FROM symbol_listing),
+r AS (
+  SELECT c.symbol, c."interval", c.open_time,
+         CASE WHEN l.symbol IS NULL THEN 'unlisted'
+              WHEN c.open_time < l.listed_at THEN 'before_listing'
+              WHEN l.delisted_at IS NOT NULL AND c.open_time > l.delisted_at THEN 'after_delisting' END AS reason
+  FROM c LEFT JOIN l ON c.symbol = l.symbol
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+)
+
+VOLUME_SPIKE_ALERTS_SQL = (
+    'SELECT symbol, "interval", open_time, volume, volume_zscore_24d, return_1d FROM ('
+    + CANDLE_FEATURES_SQL + ") WHERE volume_zscore_24d >= 3"
+)
