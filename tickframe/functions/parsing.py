@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space of any kind, tabs and Unicode spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-# A plain decimal or exponent literal: 12, -1, 0.5, .5, 5., 1e-3, 000123.4500.
-NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The white space characters of Unicode (Java's (?U)\s): ASCII space, tab,
+# line feed, vertical tab, form feed, carriage return, next line, no-break
+# space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = (
+    " \t\n\u000b\f\r\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# Infinity spelled as inf or infinity, in any case, with an optional sign.
-INFINITY_LITERAL = r"^(?i)[+-]?(inf|infinity)$"
+# A plain decimal or exponent literal (12, -1, 0.5, .5, 5., 1e-3,
+# 000123.4500), or infinity spelled inf or infinity in any case, signed or not.
+NUMBER_LITERAL = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
 
 # ISO date-time: date, 'T' or space, hh:mm[:ss[.fraction]], optional Z or offset.
 ISO_DATETIME = (
@@ -31,7 +36,7 @@ def _col(c) -> Column:
 
 def strip_text(c) -> Column:
     """Remove leading and trailing white space, tabs included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -53,7 +58,7 @@ def parse_number(c) -> Column:
     cast would accept '1d' and 'NaN', so the text is checked first.
     """
     s = strip_text(c)
-    ok = s.rlike(NUMBER_LITERAL) | s.rlike(INFINITY_LITERAL)
+    ok = s.rlike(NUMBER_LITERAL)
     return F.when(ok, s.try_cast("double"))
 
 

@@ -4,17 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count a side may have before it is shipped whole to every task.
+# Largest side shipped whole to every task: a row cap and a byte cap, the
+# bytes estimated from the row count and the schema's fixed-width sizes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def _type_bytes(t: T.DataType) -> int:
+    """Spark's default size estimate of a value of type ``t``."""
+    if isinstance(t, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(t, T.StringType):
+        return 20
+    return 100
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough in-memory bytes per row: Spark's default size of each column type."""
+    return sum(_type_bytes(f.dataType) for f in df.schema.fields) + 8
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
 
     The count is an action, so call this on small, already-materialised
-    tables (aggregates, checkpoints).  Above the limit the side is left for a
-    shuffle join.
+    tables (aggregates, checkpoints, daily series).  Above either limit the
+    side is left for a shuffle join.
     """
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = n <= max_rows and n * estimated_row_bytes(df) <= max_bytes
+    return F.broadcast(df) if small else df

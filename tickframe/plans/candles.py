@@ -133,8 +133,8 @@ def valid_candle() -> Column:
 
 def clean_candle_lines(lines: DataFrame, as_of=None) -> DataFrame:
     """Clean parsed lines, keeping ``line_id`` and ``fetched_at`` of the winning line."""
-    kept = lines.filter(closed_filter(as_of)).filter(complete_filter())
-    last = keep_last(kept, BAR_KEYS, "line_id")
+    usable = closed_filter(as_of) & complete_filter()
+    last = keep_last(lines, BAR_KEYS, "line_id", where=usable)
     return last.filter(valid_candle())
 
 

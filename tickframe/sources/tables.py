@@ -97,4 +97,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             raise FileNotFoundError(path) from exc
         raise
     schema = SCHEMAS.get(name)
-    return conform(df, schema, name) if schema is not None else df
+    df = conform(df, schema, name) if schema is not None else df
+    return spread_small_scan(df)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by one task, which would
+    then parse every line alone.  When the scan has fewer partitions than
+    the default parallelism, rows are dealt round-robin over that many
+    partitions before parsing.  A large table has far more splits than cores
+    and is left as it is, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
