@@ -251,3 +251,72 @@ def clean_sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_series_features(clean_sentiment_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the decoding, cleaning and daily features, over
+# the raw table registered as a view under its own name.
+
+_SQL_NUMBER = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+
+DECODE_SENTIMENT_INDEX_SQL = r"""
+WITH d AS (
+  SELECT payload_id, json_extract(payload, '$.data') AS data
+  FROM sentiment_payloads
+  WHERE json_valid(payload) AND json_type(payload, '$.data') = 'ARRAY'
+),
+r AS (SELECT payload_id, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos, data FROM d),
+x AS (
+  SELECT payload_id, pos,
+    regexp_replace(json_extract_string(data, '$[' || pos || '].value'), '^\s+|\s+$', '', 'g') AS v,
+    json_extract_string(data, '$[' || pos || '].value_classification') AS classification,
+    regexp_replace(json_extract_string(data, '$[' || pos || '].timestamp'), '^\s+|\s+$', '', 'g') AS ts
+  FROM r
+)
+SELECT payload_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN regexp_full_match(v, '""" + _SQL_NUMBER + r"""') THEN TRY_CAST(v AS DOUBLE) END AS value,
+  classification,
+  CASE WHEN regexp_full_match(ts, '[+-]?[0-9]{1,12}')
+       THEN CAST(to_timestamp(CAST(ts AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) END AS date
+FROM x
+"""
+
+CLEAN_SENTIMENT_SQL = (
+    "WITH d AS (" + DECODE_SENTIMENT_INDEX_SQL + r"""),
+v AS (
+  SELECT payload_id, pos, value, date,
+         regexp_replace(classification, '^\s+|\s+$', '', 'g') AS label
+  FROM d
+  WHERE value IS NOT NULL AND date IS NOT NULL AND classification IS NOT NULL AND value BETWEEN 0 AND 100
+)
+SELECT value AS fear_greed_value, date, label AS fear_greed_classification
+FROM v
+WHERE label IN ('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY payload_id DESC, pos DESC) = 1
+"""
+)
+
+
+def _series_features_sql() -> str:
+    o = "OVER (ORDER BY date{})"
+    frame = " ROWS BETWEEN {} PRECEDING AND CURRENT ROW"
+    cols = ["date", "v AS fear_greed_value"]
+    cols += [f"v - lag(v, {n}) {o.format('')} AS fear_greed_change_{n}d" for n in CHANGE_DAYS]
+    for n in SMA_DAYS:
+        w = o.format(frame.format(n - 1))
+        cols.append(f"CASE WHEN count(v) {w} = {n} THEN avg(v) {w} END AS fear_greed_sma_{n}")
+    for n in STD_DAYS:
+        w = o.format(frame.format(n - 1))
+        cols.append(f"CASE WHEN count(v) {w} = {n} THEN stddev_samp(v) {w} END AS fear_greed_std_{n}")
+    cols += ["(v - 50) / 50 AS normalized_fear_greed", "abs(v - 50) AS fear_greed_distance_from_neutral"]
+    cols += [f"CAST(v BETWEEN {lo} AND {hi} AS TINYINT) AS {name}" for name, lo, hi in BANDS]
+    return (
+        "WITH c AS (" + CLEAN_SENTIMENT_SQL + "),\n"
+        "cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date "
+        "FROM c),\n"
+        "s AS (SELECT cal.date, c.fear_greed_value AS v FROM cal LEFT JOIN c ON cal.date = c.date)\n"
+        "SELECT " + ",\n  ".join(cols) + "\nFROM s"
+    )
+
+
+SENTIMENT_SERIES_FEATURES_SQL = _series_features_sql()
