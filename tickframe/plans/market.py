@@ -18,9 +18,13 @@ from tickframe.functions.arithmetic import finite_or_null, safe_div
 from tickframe.functions.parsing import blank_to_null, clean_symbol, strip_text
 from tickframe.operators.dedupe import keep_last
 from tickframe.session import ensure_utc
-from tickframe.sources.payloads import decode_market_chart, market_documents
+from tickframe.sources.payloads import MARKET_METRICS, decode_market_chart, market_documents
 from tickframe.sources.tables import read_table
 
+# Largest epoch milliseconds taken as a time (the end of year 9999); larger
+# stamps are junk and give no date instead of an overflow.
+MAX_EPOCH_MS = 253_402_300_799_999
+
 MARKET_COLUMNS = [
     "symbol",
     "coingecko_id",
@@ -83,7 +87,8 @@ def _typed_points(payloads: DataFrame) -> DataFrame:
         "_pos_v",
         clean_symbol("symbol_key").alias("symbol"),
         F.coalesce(strip_text("coingecko_id"), F.lit("")).alias("coingecko_id"),
-        F.to_date(F.timestamp_millis(F.col("ts_ms"))).alias("date"),
+        F.to_date(F.when(F.abs(F.col("ts_ms")) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(F.col("ts_ms"))))
+        .alias("date"),
         "coingecko_price_usd",
         "coingecko_market_cap_usd",
         "coingecko_total_volume_usd",
@@ -267,3 +272,104 @@ def clean_market_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
 def market_features_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return market_features(clean_market_table(spark, data_dir, as_of))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of decoding, cleaning and features, over the raw
+# table registered as a view under its own name.
+
+_SQL_NUMBER = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+_SQL_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _decode_market_sql() -> str:
+    metric_rows = []
+    for m in MARKET_METRICS:
+        metric_rows.append(
+            f"SELECT payload_id, symbol_key, key_pos, coingecko_id, '{m}' AS metric, "
+            f"unnest(range(CAST(json_array_length(entry, '$.data.{m}') AS BIGINT))) AS pos, "
+            f"json_extract(entry, '$.data.{m}') AS pts FROM e"
+        )
+    ts = _SQL_TRIM.format(x="json_extract_string(pts, '$[' || pos || '][0]')")
+    val = _SQL_TRIM.format(x="json_extract_string(pts, '$[' || pos || '][1]')")
+    return (
+        "WITH d AS (\n"
+        "  SELECT payload_id, payload, json_keys(payload) AS ks FROM market_payloads\n"
+        "  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'\n"
+        "),\n"
+        "k AS (SELECT payload_id, payload, unnest(ks) AS symbol_key, "
+        "unnest(range(CAST(len(ks) AS BIGINT))) AS key_pos FROM d),\n"
+        "e0 AS (SELECT payload_id, symbol_key, key_pos, "
+        "json_extract(payload, '$.\"' || symbol_key || '\"') AS entry FROM k),\n"
+        "ok AS (SELECT payload_id FROM e0 GROUP BY payload_id HAVING bool_and("
+        + " AND ".join(f"coalesce(json_type(entry, '$.data.{m}') = 'ARRAY', false)" for m in MARKET_METRICS)
+        + ")),\n"
+        "e AS (SELECT e0.*, json_extract_string(entry, '$.coingecko_id') AS coingecko_id "
+        "FROM e0 SEMI JOIN ok USING (payload_id)),\n"
+        "p AS (\n" + "\nUNION ALL\n".join(metric_rows) + "\n),\n"
+        "x AS (SELECT *, " + ts + " AS ts, " + val + " AS v FROM p)\n"
+        "SELECT payload_id, symbol_key, CAST(key_pos AS INTEGER) AS key_pos, coingecko_id, metric, "
+        "CAST(pos AS INTEGER) AS pos,\n"
+        "  coalesce(TRY_CAST(ts AS BIGINT), TRY_CAST(TRY_CAST(ts AS DOUBLE) AS BIGINT)) AS ts_ms,\n"
+        "  CASE WHEN regexp_full_match(v, '" + _SQL_NUMBER + "') THEN TRY_CAST(v AS DOUBLE) END AS value\n"
+        "FROM x"
+    )
+
+
+DECODE_MARKET_CHART_SQL = _decode_market_sql()
+
+CLEAN_MARKET_CHART_SQL = (
+    "WITH pts AS (" + DECODE_MARKET_CHART_SQL + r"""),
+p AS (SELECT payload_id, key_pos, ts_ms, pos AS pp, symbol_key, coingecko_id, value AS price
+      FROM pts WHERE metric = 'prices'),
+c AS (SELECT payload_id, key_pos, ts_ms, pos AS pc, value AS cap FROM pts WHERE metric = 'market_caps'),
+v AS (SELECT payload_id, key_pos, ts_ms, pos AS pv, value AS vol FROM pts WHERE metric = 'total_volumes'),
+j AS (
+  SELECT p.payload_id, p.key_pos, pp, pc, pv,
+         upper(regexp_replace(symbol_key, '^\s+|\s+$', '', 'g')) AS symbol,
+         coalesce(regexp_replace(coingecko_id, '^\s+|\s+$', '', 'g'), '') AS coingecko_id,
+         CAST(make_timestamp(p.ts_ms * 1000) AS DATE) AS date, price, cap, vol
+  FROM p JOIN c ON p.payload_id = c.payload_id AND p.key_pos = c.key_pos AND p.ts_ms = c.ts_ms
+         JOIN v ON p.payload_id = v.payload_id AND p.key_pos = v.key_pos AND p.ts_ms = v.ts_ms
+)
+SELECT symbol, coingecko_id, date, price AS coingecko_price_usd, cap AS coingecko_market_cap_usd,
+       vol AS coingecko_total_volume_usd
+FROM j
+WHERE date < CAST(now() AT TIME ZONE 'UTC' AS DATE)
+  AND price IS NOT NULL AND cap IS NOT NULL AND vol IS NOT NULL
+  AND symbol <> '' AND coingecko_id <> '' AND price > 0 AND cap >= 0 AND vol >= 0
+QUALIFY row_number() OVER (PARTITION BY symbol, date
+                           ORDER BY payload_id DESC, key_pos DESC, pp DESC, pc DESC, pv DESC) = 1
+"""
+)
+
+MARKET_FEATURES_SQL = (
+    "WITH m AS (SELECT * FROM (" + CLEAN_MARKET_CHART_SQL + r""")
+            WHERE coingecko_market_cap_usd > 0 AND coingecko_price_usd > 0 AND coingecko_total_volume_usd >= 0),
+f AS (
+  SELECT symbol, coingecko_id, date,
+    coingecko_market_cap_usd AS market_cap_usd,
+    coingecko_market_cap_usd / nullif(lag(coingecko_market_cap_usd) OVER w, 0) - 1 AS market_cap_change_1d,
+    coingecko_total_volume_usd AS total_volume_usd,
+    coingecko_total_volume_usd / nullif(lag(coingecko_total_volume_usd) OVER w, 0) - 1 AS total_volume_change_1d,
+    coingecko_total_volume_usd / nullif(coingecko_market_cap_usd, 0) AS volume_to_market_cap,
+    coingecko_market_cap_usd / nullif(coingecko_price_usd, 0) AS estimated_circulating_supply
+  FROM m WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+g AS (
+  SELECT symbol, coingecko_id, date,
+    CASE WHEN isfinite(market_cap_usd) THEN market_cap_usd END AS market_cap_usd,
+    CASE WHEN isfinite(market_cap_change_1d) THEN market_cap_change_1d END AS market_cap_change_1d,
+    CASE WHEN isfinite(total_volume_usd) THEN total_volume_usd END AS total_volume_usd,
+    CASE WHEN isfinite(total_volume_change_1d) THEN total_volume_change_1d END AS total_volume_change_1d,
+    CASE WHEN isfinite(volume_to_market_cap) THEN volume_to_market_cap END AS volume_to_market_cap,
+    CASE WHEN isfinite(estimated_circulating_supply) THEN estimated_circulating_supply END
+      AS estimated_circulating_supply
+  FROM f
+)
+SELECT * FROM g
+WHERE market_cap_usd IS NOT NULL AND market_cap_change_1d IS NOT NULL AND total_volume_usd IS NOT NULL
+  AND total_volume_change_1d IS NOT NULL AND volume_to_market_cap IS NOT NULL
+  AND estimated_circulating_supply IS NOT NULL
+"""
+)
