@@ -320,3 +320,36 @@ def _series_features_sql() -> str:
 
 
 SENTIMENT_SERIES_FEATURES_SQL = _series_features_sql()
+
+
+def _grid_sql(symbols=TRACKED_SYMBOLS, interval: str = "1d") -> str:
+    from tickframe.plans.candles import CLEAN_CANDLES_SQL
+
+    listed = ", ".join(f"'{s}'" for s in symbols)
+    return (
+        "SELECT DISTINCT symbol, CAST(open_time AS DATE) AS date FROM (" + CLEAN_CANDLES_SQL + ")\n"
+        f"WHERE symbol IN ({listed}) AND \"interval\" = '{interval}'"
+    )
+
+
+SENTIMENT_GRID_FEATURES_SQL = (
+    "WITH g AS (" + _grid_sql() + "),\nf AS (" + SENTIMENT_SERIES_FEATURES_SQL + ")\n"
+    "SELECT g.symbol, f.* REPLACE (g.date AS date) FROM g LEFT JOIN f ON g.date = f.date"
+)
+
+GRID_CHECK_SQL = (
+    "WITH g AS (" + _grid_sql() + "),\n"
+    "d AS (SELECT date, list(symbol) AS syms, count(DISTINCT symbol) AS n FROM g GROUP BY date)\n"
+    "SELECT date, CAST(n AS INTEGER) AS present,\n"
+    "  list_sort(list_filter([" + ", ".join(f"'{s}'" for s in TRACKED_SYMBOLS) + "], "
+    "lambda s: NOT list_contains(syms, s))) AS missing\n"
+    f"FROM d WHERE n < {len(TRACKED_SYMBOLS)}"
+)
+
+SENTIMENT_DATE_COVERAGE_DIFF_SQL = (
+    "WITH g AS (SELECT DISTINCT date FROM (" + _grid_sql() + ")),\n"
+    "s AS (SELECT DISTINCT date FROM (" + CLEAN_SENTIMENT_SQL + "))\n"
+    "SELECT date, 'grid_only' AS side FROM (SELECT date FROM g EXCEPT SELECT date FROM s)\n"
+    "UNION ALL\n"
+    "SELECT date, 'sentiment_only' AS side FROM (SELECT date FROM s EXCEPT SELECT date FROM g)"
+)
