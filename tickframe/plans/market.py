@@ -373,3 +373,19 @@ WHERE market_cap_usd IS NOT NULL AND market_cap_change_1d IS NOT NULL AND total_
   AND estimated_circulating_supply IS NOT NULL
 """
 )
+
+UNMATCHED_MARKET_POINTS_SQL = (
+    "WITH pts AS (" + DECODE_MARKET_CHART_SQL + r"""),
+m AS (
+  SELECT payload_id, key_pos, ts_ms, count(DISTINCT metric) AS k
+  FROM pts WHERE ts_ms IS NOT NULL GROUP BY payload_id, key_pos, ts_ms
+),
+c AS (
+  SELECT p.payload_id, p.key_pos, p.symbol_key, p.metric, count(*) AS points,
+         CAST(count(*) FILTER (WHERE coalesce(m.k, 0) < 3) AS BIGINT) AS unmatched
+  FROM pts p LEFT JOIN m ON p.payload_id = m.payload_id AND p.key_pos = m.key_pos AND p.ts_ms = m.ts_ms
+  GROUP BY p.payload_id, p.key_pos, p.symbol_key, p.metric
+)
+SELECT * FROM c WHERE unmatched > 0
+"""
+)

@@ -238,3 +238,31 @@ def feature_output_check(grid_table: DataFrame, grid: DataFrame, written: DataFr
     ]
     rows = [(name, i + 1, int(v)) for i, (name, v) in enumerate(checks)]
     return spark.createDataFrame(rows, "check_name string, check_no int, violations long")
+
+
+def _feed_coverage_sql() -> str:
+    from tickframe.plans.candles import CLEAN_CANDLES_SQL
+    from tickframe.plans.macro import CLEAN_MACRO_SQL
+    from tickframe.plans.market import CLEAN_MARKET_CHART_SQL
+    from tickframe.plans.sentiment import CLEAN_SENTIMENT_SQL
+
+    def part(name: str, sql: str, keys: str) -> str:
+        return (
+            f"SELECT '{name}' AS table_name, min(date) AS first_date, max(date) AS last_date, "
+            f"count(*) AS rows, CAST({keys} AS BIGINT) AS keys FROM ({sql})"
+        )
+
+    candles = (
+        "SELECT symbol, CAST(open_time AS DATE) AS date FROM (" + CLEAN_CANDLES_SQL + ") "
+        "WHERE \"interval\" = '1d'"
+    )
+    return "\nUNION ALL\n".join([
+        part("candles_1d", candles, "count(DISTINCT symbol)"),
+        part("market", CLEAN_MARKET_CHART_SQL, "count(DISTINCT symbol)"),
+        part("sentiment", CLEAN_SENTIMENT_SQL, "1"),
+        part("macro", CLEAN_MACRO_SQL, "1"),
+    ])
+
+
+# Reference SQL (DuckDB) of the coverage summary, over the raw tables.
+FEED_COVERAGE_SUMMARY_SQL = _feed_coverage_sql()
