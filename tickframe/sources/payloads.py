@@ -266,3 +266,66 @@ def payload_validity(market: DataFrame, sentiment: DataFrame, macro: DataFrame)
         .unionByName(sentiment_documents(sentiment).select(*cols))
         .unionByName(macro_documents(macro).select(*cols))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# An independent statement of the document checks, over the three raw
+# payload tables registered as views under their own names.
+
+PAYLOAD_VALIDITY_SQL = r"""
+WITH m AS (
+  SELECT payload_id, payload, json_valid(payload) AS ok,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN json_keys(payload) END AS ks
+  FROM market_payloads
+),
+mk AS (SELECT payload_id, payload, unnest(ks) AS k FROM m WHERE ok AND len(ks) > 0),
+mb AS (
+  SELECT payload_id,
+         bool_or(NOT (coalesce(json_type(payload, '$."' || k || '".data.prices') = 'ARRAY', false)
+                  AND coalesce(json_type(payload, '$."' || k || '".data.market_caps') = 'ARRAY', false)
+                  AND coalesce(json_type(payload, '$."' || k || '".data.total_volumes') = 'ARRAY', false)))
+           AS missing
+  FROM mk GROUP BY payload_id
+),
+market AS (
+  SELECT 'market' AS feed, m.payload_id,
+         CASE WHEN NOT ok THEN 'invalid_json' WHEN coalesce(len(ks), 0) = 0 THEN 'empty'
+              WHEN missing THEN 'missing_metric' END AS reason,
+         CASE WHEN ok THEN CAST(coalesce(len(ks), 0) AS INTEGER) END AS items
+  FROM m LEFT JOIN mb ON m.payload_id = mb.payload_id
+),
+s AS (
+  SELECT payload_id, json_valid(payload) AS ok,
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.data') = 'ARRAY'
+              THEN json_array_length(payload, '$.data') ELSE 0 END AS n
+  FROM sentiment_payloads
+),
+sentiment AS (
+  SELECT 'sentiment' AS feed, payload_id,
+         CASE WHEN NOT ok THEN 'invalid_json' WHEN n = 0 THEN 'empty' END AS reason,
+         CASE WHEN ok THEN CAST(n AS INTEGER) END AS items
+  FROM s
+),
+c AS (
+  SELECT payload_id, payload, json_valid(payload) AS ok,
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.series') = 'OBJECT'
+              THEN json_keys(payload, '$.series') END AS ks
+  FROM macro_payloads
+),
+ck AS (SELECT payload_id, payload, unnest(ks) AS k FROM c WHERE ok AND len(ks) > 0),
+cb AS (
+  SELECT payload_id,
+         bool_or(NOT coalesce(json_array_length(payload, '$.series."' || k || '".data.observations') > 0, false))
+           AS no_obs
+  FROM ck GROUP BY payload_id
+),
+macro AS (
+  SELECT 'macro' AS feed, c.payload_id,
+         CASE WHEN NOT ok THEN 'invalid_json' WHEN coalesce(len(ks), 0) = 0 THEN 'empty'
+              WHEN no_obs THEN 'no_observations' END AS reason,
+         CASE WHEN ok THEN CAST(coalesce(len(ks), 0) AS INTEGER) END AS items
+  FROM c LEFT JOIN cb ON c.payload_id = cb.payload_id
+),
+u AS (SELECT * FROM market UNION ALL SELECT * FROM sentiment UNION ALL SELECT * FROM macro)
+SELECT feed, payload_id, reason IS NULL AS valid, reason, items FROM u
+"""
