@@ -389,3 +389,9 @@ c AS (
 SELECT * FROM c WHERE unmatched > 0
 """
 )
+
+TRAILING_TWO_YEARS_SQL = (
+    "SELECT * FROM (" + CLEAN_MARKET_CHART_SQL + ")\n"
+    "WHERE date BETWEEN CAST(CAST(now() AT TIME ZONE 'UTC' AS DATE) - INTERVAL 24 MONTH AS DATE)\n"
+    "              AND CAST(now() AT TIME ZONE 'UTC' AS DATE)"
+)

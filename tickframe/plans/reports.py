@@ -128,7 +128,9 @@ def candle_market_divergence(daily_candles: DataFrame, market: DataFrame) -> Dat
 
 def daily_feature_panel(feeds: Feeds) -> DataFrame:
     """One row per pair and day: candle features with market, sentiment and macro columns."""
-    cf = C.candle_features(feeds.candles()).filter(F.col("interval") == "1d")
+    # Features run per (symbol, interval) series, so keeping only daily series
+    # before the features is exact, and spares indexing the intraday series.
+    cf = C.candle_features(feeds.candles().filter(F.col("interval") == "1d"))
     cf = cf.select(
         "symbol", F.to_date("open_time").alias("date"), "close", "return_1d", "volatility_24d",
         "ema_24d", "target_return_next_1d",
@@ -153,7 +155,7 @@ def daily_feature_panel(feeds: Feeds) -> DataFrame:
 def sentiment_band_returns(feeds: Feeds) -> DataFrame:
     """Mean next-day return and share of up days of tracked pairs per sentiment band."""
     grid = S.sentiment_grid_features(feeds.candles(), feeds.sentiment())
-    cf = C.candle_features(feeds.candles()).filter(F.col("interval") == "1d").select(
+    cf = C.candle_features(feeds.candles().filter(F.col("interval") == "1d")).select(
         "symbol", F.to_date("open_time").alias("date"), "target_return_next_1d"
     )
     j = grid.join(cf, ["symbol", "date"])
@@ -266,3 +268,45 @@ def _feed_coverage_sql() -> str:
 
 # Reference SQL (DuckDB) of the coverage summary, over the raw tables.
 FEED_COVERAGE_SUMMARY_SQL = _feed_coverage_sql()
+
+
+
+def _cross_feed_sql():
+    from tickframe.plans.candles import CANDLE_FEATURES_SQL, CLEAN_CANDLES_SQL
+    from tickframe.plans.macro import CLEAN_MACRO_SQL, MACRO_SERIES_NAMES
+    from tickframe.plans.market import CLEAN_MARKET_CHART_SQL
+    from tickframe.plans.sentiment import SENTIMENT_GRID_FEATURES_SQL
+
+    daily = (
+        "SELECT symbol, CAST(open_time AS DATE) AS date, close FROM (" + CLEAN_CANDLES_SQL + ") "
+        "WHERE \"interval\" = '1d'"
+    )
+    divergence = (
+        "WITH c AS (" + daily + "),\nm AS (" + CLEAN_MARKET_CHART_SQL + ")\n"
+        "SELECT c.symbol, c.date, c.close, m.coingecko_price_usd AS price,\n"
+        "  (m.coingecko_price_usd - c.close) / nullif(c.close, 0) AS rel_diff\n"
+        "FROM c JOIN m ON c.symbol = m.symbol AND c.date = m.date"
+    )
+    macro = (
+        "WITH c AS (" + daily + "),\nm AS (" + CLEAN_MACRO_SQL + ")\n"
+        "SELECT c.symbol, c.date, c.close, " + ", ".join(f"m.{n}" for n in MACRO_SERIES_NAMES) + "\n"
+        "FROM c LEFT JOIN m ON c.date = m.date"
+    )
+    band_returns = (
+        "WITH g AS (" + SENTIMENT_GRID_FEATURES_SQL + "),\n"
+        "f AS (SELECT symbol, CAST(open_time AS DATE) AS date, target_return_next_1d FROM ("
+        + CANDLE_FEATURES_SQL + ") WHERE \"interval\" = '1d'),\n"
+        "j AS (SELECT g.*, f.target_return_next_1d AS r FROM g JOIN f ON g.symbol = f.symbol AND g.date = f.date\n"
+        "      WHERE " + " AND ".join(f"{flag} IS NOT NULL" for flag, _ in BAND_NAMES) + "),\n"
+        "b AS (SELECT symbol, r, CASE "
+        + " ".join(f"WHEN {flag} = 1 THEN '{name}'" for flag, name in BAND_NAMES)
+        + " END AS band FROM j)\n"
+        "SELECT symbol, band, count(*) AS days, avg(r) AS mean_next_return,\n"
+        "  count(*) FILTER (WHERE r > 0) / count(*) AS up_share\n"
+        "FROM b WHERE band IS NOT NULL GROUP BY symbol, band"
+    )
+    return divergence, macro, band_returns
+
+
+# Reference SQL (DuckDB) of the cross-feed tables, over the raw tables.
+CANDLE_MARKET_DIVERGENCE_SQL, MACRO_FOR_CANDLE_DATES_SQL, SENTIMENT_BAND_RETURNS_SQL = _cross_feed_sql()
