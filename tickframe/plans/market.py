@@ -318,7 +318,7 @@ def _decode_market_sql() -> str:
 
 DECODE_MARKET_CHART_SQL = _decode_market_sql()
 
-CLEAN_MARKET_CHART_SQL = (
+VALIDATED_MARKET_ROWS_SQL = (
     "WITH pts AS (" + DECODE_MARKET_CHART_SQL + r"""),
 p AS (SELECT payload_id, key_pos, ts_ms, pos AS pp, symbol_key, coingecko_id, value AS price
       FROM pts WHERE metric = 'prices'),
@@ -332,17 +332,22 @@ j AS (
   FROM p JOIN c ON p.payload_id = c.payload_id AND p.key_pos = c.key_pos AND p.ts_ms = c.ts_ms
          JOIN v ON p.payload_id = v.payload_id AND p.key_pos = v.key_pos AND p.ts_ms = v.ts_ms
 )
-SELECT symbol, coingecko_id, date, price AS coingecko_price_usd, cap AS coingecko_market_cap_usd,
-       vol AS coingecko_total_volume_usd
+SELECT payload_id, key_pos, pp, pc, pv, symbol, coingecko_id, date,
+       price AS coingecko_price_usd, cap AS coingecko_market_cap_usd, vol AS coingecko_total_volume_usd
 FROM j
 WHERE date < CAST(now() AT TIME ZONE 'UTC' AS DATE)
   AND price IS NOT NULL AND cap IS NOT NULL AND vol IS NOT NULL
   AND symbol <> '' AND coingecko_id <> '' AND price > 0 AND cap >= 0 AND vol >= 0
-QUALIFY row_number() OVER (PARTITION BY symbol, date
-                           ORDER BY payload_id DESC, key_pos DESC, pp DESC, pc DESC, pv DESC) = 1
 """
 )
 
+CLEAN_MARKET_CHART_SQL = (
+    "SELECT symbol, coingecko_id, date, coingecko_price_usd, coingecko_market_cap_usd,\n"
+    "       coingecko_total_volume_usd\nFROM (" + VALIDATED_MARKET_ROWS_SQL + ")\n"
+    "QUALIFY row_number() OVER (PARTITION BY symbol, date\n"
+    "                           ORDER BY payload_id DESC, key_pos DESC, pp DESC, pc DESC, pv DESC) = 1"
+)
+
 MARKET_FEATURES_SQL = (
     "WITH m AS (SELECT * FROM (" + CLEAN_MARKET_CHART_SQL + r""")
             WHERE coingecko_market_cap_usd > 0 AND coingecko_price_usd > 0 AND coingecko_total_volume_usd >= 0),

@@ -310,3 +310,35 @@ def _cross_feed_sql():
 
 # Reference SQL (DuckDB) of the cross-feed tables, over the raw tables.
 CANDLE_MARKET_DIVERGENCE_SQL, MACRO_FOR_CANDLE_DATES_SQL, SENTIMENT_BAND_RETURNS_SQL = _cross_feed_sql()
+
+
+
+def _duplicate_key_counts_sql() -> str:
+    from tickframe.plans.candles import PARSED_KLINE_LINES_SQL
+    from tickframe.plans.macro import DECODE_MACRO_SERIES_SQL
+    from tickframe.plans.market import VALIDATED_MARKET_ROWS_SQL
+    from tickframe.plans.sentiment import VALIDATED_SENTIMENT_RECORDS_SQL
+
+    def part(name: str, sql: str, keys: str, where: str = "true") -> str:
+        return (
+            f"SELECT '{name}' AS feed, count(*) AS rows, count(DISTINCT ({keys})) AS distinct_keys, "
+            f"count(*) - count(DISTINCT ({keys})) AS surplus FROM ({sql}) WHERE {where}"
+        )
+
+    candle_rows = (
+        "close_time <= (now() AT TIME ZONE 'UTC') AND symbol IS NOT NULL AND \"interval\" IS NOT NULL "
+        "AND open_time IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL "
+        "AND close IS NOT NULL AND volume IS NOT NULL AND quote_asset_volume IS NOT NULL "
+        "AND number_of_trades IS NOT NULL AND taker_buy_base_asset_volume IS NOT NULL "
+        "AND taker_buy_quote_asset_volume IS NOT NULL"
+    )
+    return "\nUNION ALL\n".join([
+        part("candles", PARSED_KLINE_LINES_SQL, 'symbol, "interval", open_time', candle_rows),
+        part("market", VALIDATED_MARKET_ROWS_SQL, "symbol, date"),
+        part("sentiment", VALIDATED_SENTIMENT_RECORDS_SQL, "date"),
+        part("macro", DECODE_MACRO_SERIES_SQL, "feature_name, date", "date IS NOT NULL AND value IS NOT NULL"),
+    ])
+
+
+# Reference SQL (DuckDB) of the duplicate counts, over the raw tables.
+DUPLICATE_KEY_COUNTS_SQL = _duplicate_key_counts_sql()

@@ -281,7 +281,7 @@ SELECT payload_id, CAST(pos AS INTEGER) AS pos,
 FROM x
 """
 
-CLEAN_SENTIMENT_SQL = (
+VALIDATED_SENTIMENT_RECORDS_SQL = (
     "WITH d AS (" + DECODE_SENTIMENT_INDEX_SQL + r"""),
 v AS (
   SELECT payload_id, pos, value, date,
@@ -289,13 +289,17 @@ v AS (
   FROM d
   WHERE value IS NOT NULL AND date IS NOT NULL AND classification IS NOT NULL AND value BETWEEN 0 AND 100
 )
-SELECT value AS fear_greed_value, date, label AS fear_greed_classification
-FROM v
+SELECT * FROM v
 WHERE label IN ('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')
-QUALIFY row_number() OVER (PARTITION BY date ORDER BY payload_id DESC, pos DESC) = 1
 """
 )
 
+CLEAN_SENTIMENT_SQL = (
+    "SELECT value AS fear_greed_value, date, label AS fear_greed_classification\n"
+    "FROM (" + VALIDATED_SENTIMENT_RECORDS_SQL + ")\n"
+    "QUALIFY row_number() OVER (PARTITION BY date ORDER BY payload_id DESC, pos DESC) = 1"
+)
+
 
 def _series_features_sql() -> str:
     o = "OVER (ORDER BY date{})"
