@@ -12,6 +12,7 @@ CASES = [
     (jobs.decode_market_chart, M.DECODE_MARKET_CHART_SQL),
     (jobs.clean_market_chart, M.CLEAN_MARKET_CHART_SQL),
     (jobs.market_features, M.MARKET_FEATURES_SQL),
+    (jobs.market_cleaning_audit, M.MARKET_CLEANING_AUDIT_SQL),
 ]
 
 

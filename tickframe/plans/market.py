@@ -318,7 +318,7 @@ def _decode_market_sql() -> str:
 
 DECODE_MARKET_CHART_SQL = _decode_market_sql()
 
-VALIDATED_MARKET_ROWS_SQL = (
+JOINED_MARKET_ROWS_SQL = (
     "WITH pts AS (" + DECODE_MARKET_CHART_SQL + r"""),
 p AS (SELECT payload_id, key_pos, ts_ms, pos AS pp, symbol_key, coingecko_id, value AS price
       FROM pts WHERE metric = 'prices'),
@@ -332,15 +332,19 @@ j AS (
   FROM p JOIN c ON p.payload_id = c.payload_id AND p.key_pos = c.key_pos AND p.ts_ms = c.ts_ms
          JOIN v ON p.payload_id = v.payload_id AND p.key_pos = v.key_pos AND p.ts_ms = v.ts_ms
 )
-SELECT payload_id, key_pos, pp, pc, pv, symbol, coingecko_id, date,
-       price AS coingecko_price_usd, cap AS coingecko_market_cap_usd, vol AS coingecko_total_volume_usd
-FROM j
-WHERE date < CAST(now() AT TIME ZONE 'UTC' AS DATE)
-  AND price IS NOT NULL AND cap IS NOT NULL AND vol IS NOT NULL
-  AND symbol <> '' AND coingecko_id <> '' AND price > 0 AND cap >= 0 AND vol >= 0
+SELECT * FROM j
 """
 )
 
+VALIDATED_MARKET_ROWS_SQL = (
+    "SELECT payload_id, key_pos, pp, pc, pv, symbol, coingecko_id, date,\n"
+    "       price AS coingecko_price_usd, cap AS coingecko_market_cap_usd, vol AS coingecko_total_volume_usd\n"
+    "FROM (" + JOINED_MARKET_ROWS_SQL + ")\n"
+    "WHERE date < CAST(now() AT TIME ZONE 'UTC' AS DATE)\n"
+    "  AND price IS NOT NULL AND cap IS NOT NULL AND vol IS NOT NULL\n"
+    "  AND symbol <> '' AND coingecko_id <> '' AND price > 0 AND cap >= 0 AND vol >= 0"
+)
+
 CLEAN_MARKET_CHART_SQL = (
     "SELECT symbol, coingecko_id, date, coingecko_price_usd, coingecko_market_cap_usd,\n"
     "       coingecko_total_volume_usd\nFROM (" + VALIDATED_MARKET_ROWS_SQL + ")\n"
@@ -400,3 +404,44 @@ TRAILING_TWO_YEARS_SQL = (
     "WHERE date BETWEEN CAST(CAST(now() AT TIME ZONE 'UTC' AS DATE) - INTERVAL 24 MONTH AS DATE)\n"
     "              AND CAST(now() AT TIME ZONE 'UTC' AS DATE)"
 )
+
+
+def _market_audit_sql() -> str:
+    from tickframe.sources.payloads import PAYLOAD_VALIDITY_SQL
+
+    return (
+        "WITH j AS (" + JOINED_MARKET_ROWS_SQL + r"""),
+f AS (
+  SELECT *,
+    coalesce(date < CAST(now() AT TIME ZONE 'UTC' AS DATE), false) AS day_ok,
+    (price IS NOT NULL AND cap IS NOT NULL AND vol IS NOT NULL) AS present,
+    coalesce(symbol <> '' AND coingecko_id <> '' AND price > 0 AND cap >= 0 AND vol >= 0, false) AS ok
+  FROM j
+),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date, (day_ok AND present AND ok)
+                               ORDER BY payload_id DESC, key_pos DESC, pp DESC, pc DESC, pv DESC) AS rn
+  FROM f
+),
+s AS (
+  SELECT CASE WHEN NOT day_ok THEN 3 WHEN NOT present THEN 4 WHEN NOT ok THEN 5
+              WHEN rn <> 1 THEN 6 ELSE 7 END AS step_no
+  FROM b
+),
+v AS (""" + PAYLOAD_VALIDITY_SQL + r"""),
+counts AS (
+  SELECT step_no, count(*) AS n FROM s GROUP BY step_no
+  UNION ALL SELECT 2, count(*) FROM j
+  UNION ALL SELECT 1, count(*) FROM v WHERE feed = 'market' AND NOT valid
+),
+steps(step_no, step) AS (
+  VALUES (1, 'rejected_documents'), (2, 'joined'), (3, 'not_completed_day'), (4, 'missing_value'),
+         (5, 'invalid'), (6, 'duplicate'), (7, 'output')
+)
+SELECT step, CAST(steps.step_no AS INTEGER) AS step_no, CAST(coalesce(n, 0) AS BIGINT) AS rows
+FROM steps LEFT JOIN counts USING (step_no)
+"""
+    )
+
+
+MARKET_CLEANING_AUDIT_SQL = _market_audit_sql()
