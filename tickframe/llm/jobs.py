@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.llm.byte_pair import decode_documents, encode_documents
+from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.near_duplicates import near_duplicates
+from tickframe.llm.secrets import find_secrets
+from tickframe.llm.source_mix import mix_sources
 from tickframe.llm.tables import read_table
 
 
@@ -12,3 +17,42 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, and which document of each stays."""
     return near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    coded = decode_documents(encode_documents(read_table(spark, data_dir, "documents")))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held = held_out(F.col("doc_id"), 4)
+    found = predict_languages(docs, fit_languages(docs.where(~held)))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts, and where each one lies."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined_spans(of("assign", "access", "hex")).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"))
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a training order that balances the sources."""
+    return mix_sources(read_table(spark, data_dir, "documents"))

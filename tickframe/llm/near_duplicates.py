@@ -236,3 +236,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     return (sketches.select("doc_id", "n_shingles", "set_hash").join(found, "set_hash", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` without all but the first document of each group.
+
+    Documents without words and rows with a null doc_id stay.
+    """
+    removed = near_duplicates(docs, percent, width).where("not kept").select(F.col("doc_id").alias("__removed")).distinct()
+    return docs.join(removed, docs["doc_id"] == F.col("__removed"), "left_anti")
