@@ -44,7 +44,7 @@ _rng = np.random.Generator(np.random.PCG64(20))
 _FACTORS = _rng.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _rng.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, registers binary, shingles binary"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, registers binary"
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -114,8 +114,15 @@ def _sketches(width: int):
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
-                pa.array([s.tobytes() if len(s) else None for s in sets], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_hash", "registers", "shingles"])
+            ], ["doc_id", "n_shingles", "set_hash", "registers"])
+    return run
+
+
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.tobytes() for s in shingle_sets(text_bytes(batch.column("text")), width)], pa.binary())
+            yield batch.drop_columns("text").append_column("shingles", sets)
     return run
 
 
@@ -224,8 +231,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     group_sizes = (groups.join(usable.select("doc_id", "n_shingles"), "doc_id").groupBy("component")
                    .agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
                                    F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES)).alias("blocks")))
-    sets = (groups.join(group_sizes, "component").join(usable.select("doc_id", "shingles"), "doc_id")
-            .withColumnRenamed("doc_id", "id"))
+    # Only these documents' sets are needed, so they are made again from the
+    # texts; storing the sets of all documents would take more than the texts.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
+    sets = (groups.join(group_sizes, "component").withColumnRenamed("doc_id", "id").join(texts, "id")
+            .select("id", "component", "blocks", "text")
+            .mapInArrow(_shingles(width), "id long, component long, blocks long, shingles binary"))
     links = (_blocks(sets, ["component"], F.struct("id", "shingles"))
              .mapInArrow(_verified_links(percent), "a long, b long"))
     linked = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
