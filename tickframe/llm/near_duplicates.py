@@ -137,8 +137,10 @@ def _likely_links(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group, member = _members(batch.column("members"))
-            ids, n = member["id"].to_numpy(), member["n"].to_numpy().astype(float)
-            regs = np.frombuffer(b"".join(member["registers"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+            # Smallest id first, so that a pair's buckets mostly agree on the link.
+            order = np.lexsort((member["id"].to_numpy(), group))
+            ids, n = member["id"].to_numpy()[order], member["n"].to_numpy()[order].astype(float)
+            regs = np.frombuffer(b"".join(member["registers"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)[order]
             labels = np.arange(len(ids))
             for distance in range(1, len(ids)):
                 i = np.flatnonzero(group[:-distance] == group[distance:])
@@ -176,8 +178,10 @@ def _verified_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column("members"):
-                ids = np.array([m["id"].as_py() for m in members.values])
-                sets = [np.frombuffer(m["shingles"].as_py(), dtype=np.uint64) for m in members.values]
+                ids = members.values.field("id").to_numpy()
+                order = np.argsort(ids, kind="stable")
+                shingles = members.values.field("shingles")
+                ids, sets = ids[order], [np.frombuffer(shingles[i].as_py(), dtype=np.uint64) for i in order.tolist()]
                 yield _forest(ids, verified_labels(sets, percent))
     return run
 
