@@ -11,6 +11,7 @@ from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.secrets import find_secrets
 from tickframe.llm.source_mix import mix_sources
 from tickframe.llm.tables import read_table
+from tickframe.llm.vector_search import nearest_vectors
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,8 @@ def joined_spans(spans: Column) -> Column:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a training order that balances the sources."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -28,7 +28,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _LOGIN = re.compile(r"""\b(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.I | re.A)
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]*://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]{4,})""", re.I | re.A)
+_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]{0,20}://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]{4,})""", re.I | re.A)
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^0-9\s]{0,60}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 Span = tuple[int, int, str]

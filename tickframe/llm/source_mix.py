@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 PERIOD = 1000
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 
 
 @dataclass
