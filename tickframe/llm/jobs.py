@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.byte_pair import decode_documents, encode_documents
+from tickframe.llm.chat_format import format_conversations, read_back
 from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.secrets import find_secrets
@@ -62,3 +63,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar vectors of every fiftieth one."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations for training and tell what the result holds."""
+    return read_back(format_conversations(turns))
