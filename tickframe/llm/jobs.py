@@ -9,6 +9,7 @@ from tickframe.llm.byte_pair import decode_documents, encode_documents
 from tickframe.llm.chat_format import format_conversations, read_back
 from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.near_duplicates import near_duplicates
+from tickframe.llm.quality import judge_quality
 from tickframe.llm.secrets import find_secrets
 from tickframe.llm.source_mix import mix_sources
 from tickframe.llm.tables import read_table
@@ -68,3 +69,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations for training and tell what the result holds."""
     return read_back(format_conversations(turns))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
