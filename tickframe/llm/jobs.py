@@ -9,6 +9,7 @@ from tickframe.llm.byte_pair import decode_documents, encode_documents
 from tickframe.llm.chat_format import format_conversations, read_back
 from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.near_duplicates import near_duplicates
+from tickframe.llm.personal_data import find_personal_data
 from tickframe.llm.quality import judge_quality
 from tickframe.llm.secrets import find_secrets
 from tickframe.llm.source_mix import mix_sources
@@ -75,3 +76,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts, and where each piece lies."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined_spans(of(*kinds)).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"))
