@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.byte_pair import decode_documents, encode_documents
 from tickframe.llm.chat_format import format_conversations, read_back
 from tickframe.llm.language import fit_languages, held_out, predict_languages
+from tickframe.llm.language_model import score_texts
 from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.personal_data import find_personal_data
 from tickframe.llm.quality import judge_quality
@@ -88,3 +89,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(joined_spans(of(*kinds)).cast("binary"), 256).alias("base_sha256"),
         joined_spans(F.col("spans")).alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, to a model that never saw a seventh of them."""
+    held = held_out(F.col("doc_id"), 7)
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~held)
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
