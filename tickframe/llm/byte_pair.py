@@ -238,9 +238,11 @@ def coder(vocabulary: str) -> BytePairCoder:
     return _coders[vocabulary]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, decoded: bool = False) -> DataFrame:
     """(doc_id, token_ids): every whole text as token ids.
 
+    With ``decoded`` a third column, ``text``, holds what the ids decode to.
+
     ``token_ids`` packs little-endian unsigned 32-bit integers.  A null text
     counts as empty and has no tokens; repeated rows repeat in the result.
     The tokenizer file is read here and sent to the workers, so only this
@@ -263,9 +265,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
                     chunk, size = [], 0
                 chunk.append(text)
                 size += len(text)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out + c.encode(chunk), pa.binary())], ["doc_id", "token_ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids binary")
+            out += c.encode(chunk)
+            columns = {"doc_id": batch.column(0), "token_ids": pa.array(out, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(c.decode, out), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, token_ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

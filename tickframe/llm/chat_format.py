@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,20 +74,18 @@ def encode_turns(turns: list[tuple[str, str]], tokenizer: Tokenizer) -> tuple[by
     return np.array(encoding.ids, dtype="<u4").tobytes(), mask.tobytes()
 
 
-def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """(conv_id, n_turns, token_ids, loss_mask) of every conversation.
+def _ordered(turns: DataFrame) -> DataFrame:
+    bound_batches(turns.sparkSession)
+    return (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").repartition("conv_id")
+            .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
 
-    Needs columns ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow
-    ``turn``, nulls first; equal turns follow role and text.  A null role or
-    text counts as empty, and rows with a null conv_id form one conversation.
-    A conversation of over a million characters comes as several rows of whole
-    turns, one after the other, so that memory stays bounded.
-    """
-    spark = turns.sparkSession
-    bound_batches(spark)
+
+def _shared_vocabulary(turns: DataFrame, tokenizer_file: str | None) -> Broadcast[str]:
     with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+        return turns.sparkSession.sparkContext.broadcast(f.read())
+
 
+def _formatter(shared: Broadcast[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chat_tokenizer(shared.value)
         done: list[tuple] = []
@@ -113,9 +112,19 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) ->
             done.append((current, len(piece), *encode_turns(piece, tokenizer)))
             yield rows()
 
-    ordered = (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").repartition("conv_id")
-               .sortWithinPartitions("conv_id", "turn", "role", "text"))
-    return ordered.select("conv_id", "role", "text").mapInArrow(run, FORMATTED)
+    return run
+
+
+def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """(conv_id, n_turns, token_ids, loss_mask) of every conversation.
+
+    Needs columns ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow
+    ``turn``, nulls first; equal turns follow role and text.  A null role or
+    text counts as empty, and rows with a null conv_id form one conversation.
+    A conversation of over a million characters comes as several rows of whole
+    turns, one after the other, so that memory stays bounded.
+    """
+    return _ordered(turns).mapInArrow(_formatter(_shared_vocabulary(turns, tokenizer_file)), FORMATTED)
 
 
 class _Digest:
@@ -145,14 +154,7 @@ class _Digest:
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def read_back(formatted: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """One row of digests per conversation, from the output of ``format_conversations`` alone.
-
-    Needs the rows in the order in which they were made.
-    """
-    with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as f:
-        shared = formatted.sparkSession.sparkContext.broadcast(f.read())
-
+def _reader(shared: Broadcast[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chat_tokenizer(shared.value)
         names = [c.split()[0] for c in DIGESTS.split(", ")]
@@ -171,4 +173,15 @@ def read_back(formatted: DataFrame, tokenizer_file: str | None = None) -> DataFr
         if digest is not None:
             yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(digest.row(current), kinds)], names)
 
-    return formatted.mapInArrow(run, DIGESTS)
+    return run
+
+
+def read_back(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Format all conversations and read them back from their tokens and masks alone.
+
+    One row of digests per conversation.  Both steps run in one pass, since the
+    second needs the pieces of a conversation in the order of the first.
+    """
+    shared = _shared_vocabulary(turns, tokenizer_file)
+    form, read = _formatter(shared), _reader(shared)
+    return _ordered(turns).mapInArrow(lambda batches: read(form(batches)), DIGESTS)

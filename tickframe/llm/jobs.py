@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.byte_pair import decode_documents, encode_documents
-from tickframe.llm.chat_format import format_conversations, read_back
+from tickframe.llm.byte_pair import encode_documents
+from tickframe.llm.chat_format import read_back
 from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.language_model import score_texts
 from tickframe.llm.near_duplicates import near_duplicates
@@ -26,7 +26,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    coded = decode_documents(encode_documents(read_table(spark, data_dir, "documents")))
+    coded = encode_documents(read_table(spark, data_dir, "documents"), decoded=True)
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
@@ -70,7 +70,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations for training and tell what the result holds."""
-    return read_back(format_conversations(turns))
+    return read_back(turns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
