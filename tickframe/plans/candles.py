@@ -259,7 +259,8 @@ def _non_finite_flags(w) -> list[Column]:
     nf = non_finite
 
     def ratio_flag(num: Column, den: Column) -> Column:
-        return den.isNotNull() & num.isNotNull() & (nf(num) | nf(den) | (den == 0))
+        """A finite number over an infinite one is 0, so only the result counts."""
+        return num.isNotNull() & ((den == 0) | nf(F.try_divide(num, den)))
 
     def window_flag(c: str, n: int) -> Column:
         frame = w.rowsBetween(-(n - 1), 0)
@@ -285,11 +286,11 @@ def _non_finite_flags(w) -> list[Column]:
         )
     for n in SMA_WINDOWS:
         flags[f"sma_{n}d"] = window_flag("close", n)
-    flags["high_low_range"] = nf(h) | nf(lo) | nf(close) | (close == 0)
-    flags["open_close_range"] = nf(close) | nf(o) | (o == 0)
-    flags["body_size"] = nf(close) | nf(o) | (o == 0)
-    flags["upper_wick"] = nf(h) | nf(o) | nf(close) | (o == 0)
-    flags["lower_wick"] = nf(lo) | nf(o) | nf(close) | (o == 0)
+    flags["high_low_range"] = ratio_flag(h - lo, close)
+    flags["open_close_range"] = ratio_flag(close - o, o)
+    flags["body_size"] = ratio_flag(F.abs(close - o), o)
+    flags["upper_wick"] = ratio_flag(h - F.greatest(o, close), o)
+    flags["lower_wick"] = ratio_flag(F.least(o, close) - lo, o)
     flags["volume_change_1d"] = ratio_flag(v, F.col("_prev_volume"))
     flags["volume_sma_24d"] = window_flag("volume", VOLUME_WINDOW)
     vframe = w.rowsBetween(-(VOLUME_WINDOW - 1), 0)

@@ -1,8 +1,9 @@
 """Incremental candle features: append newly arrived lines to stored features.
 
-The store keeps two tables per version: ``bars`` (the winning line of every
+The store keeps three tables per version: ``bars`` (the winning line of every
 bar key, before the candle rules, so a later invalid version can still remove
-a bar) and ``features``.  A run with new lines merges them into ``bars`` by key
+a bar), ``features``, and ``waiting`` (lines whose bar had not closed at the
+cutoff; a later run with a later cutoff takes them up).  A run with new lines merges them into ``bars`` by key
 (greatest ``line_id`` wins), recomputes features only for the series the new
 lines touch, and keeps every other series' stored rows unchanged.  The result
 equals a full recomputation over all lines.
@@ -20,15 +21,17 @@ from tickframe.sources import versioned as V
 INCREMENTAL_COLUMNS = ["symbol", "interval", "open_time", "close", "ema_72d", "volatility_72d", "target_return_next_1d"]
 
 
-def _usable_lines(raw: DataFrame, as_of=None) -> DataFrame:
-    lines = C.parse_kline_lines(raw)
+def _usable_lines(lines: DataFrame, as_of=None) -> DataFrame:
     return lines.filter(C.closed_filter(as_of)).filter(C.complete_filter())
 
 
 def update_features(spark: SparkSession, raw_new: DataFrame, store: str, as_of=None) -> int:
     """Merge new raw lines into the store and commit a new version; returns it."""
     current = V.latest_version(spark, store)
-    new = keep_last(_usable_lines(raw_new, as_of), C.BAR_KEYS, "line_id")
+    lines = C.parse_kline_lines(raw_new)
+    if current is not None:
+        lines = lines.unionByName(V.read_version(spark, store, "waiting", current))
+    new = keep_last(_usable_lines(lines, as_of), C.BAR_KEYS, "line_id")
     if current is None:
         bars = new
         feats = C.candle_features(C.clean_candle_lines_from_bars(bars))
@@ -45,6 +48,7 @@ def update_features(spark: SparkSession, raw_new: DataFrame, store: str, as_of=N
         version = current + 1
     V.write_version(bars, store, "bars", version)
     V.write_version(feats, store, "features", version)
+    V.write_version(lines.filter(~F.coalesce(C.closed_filter(as_of), F.lit(False))), store, "waiting", version)
     V.commit(spark, store, version)
     return version
 

@@ -19,6 +19,8 @@ def ensure_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    # JSON documents may repeat a key; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Feature plans carry dozens of aliased window columns and not-null
     # filters; inferring constraints over them costs the optimizer far more
     # than the filters it could add (minutes of planning for a wide panel).

@@ -90,11 +90,18 @@ MACRO_SCHEMA = T.StructType(
 )
 
 _OPTIONS = {"mode": "PERMISSIVE"}
+# Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def is_json(c: str = "payload") -> Column:
-    """True when the text parses as one JSON value."""
-    return F.get_json_object(F.col(c), "$").isNotNull()
+    """True when the text parses as one JSON value.
+
+    The parser stops after the first value; as the only item of a list, a value
+    with anything after it fails.
+    """
+    listed = F.concat(F.lit("["), F.col(c), F.lit("]"))
+    return F.coalesce(F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1), F.lit(False))
 
 
 def _is_object(c: str = "payload") -> Column:
@@ -104,8 +111,8 @@ def _is_object(c: str = "payload") -> Column:
 def epoch_seconds_date(c) -> Column:
     """UTC date of integer epoch-seconds text; null for anything else."""
     s = strip_text(c)
-    ok = s.rlike(r"^[+-]?[0-9]{1,12}$")
-    return F.when(ok, F.to_date(F.timestamp_seconds(s.cast("long"))))
+    seconds = F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("long"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.to_date(F.timestamp_seconds(seconds)))
 
 
 def iso_date(c) -> Column:

@@ -31,7 +31,9 @@ def end_of_input_marker(spark: SparkSession, schema) -> DataFrame:
 
 def _bars(stream: DataFrame, watermark: str) -> DataFrame:
     s = stream.withWatermark("open_time", watermark)
-    return s.filter((F.col("interval") == "1s") & (F.col("symbol") != MARKER_SYMBOL))
+    # By time, not symbol: a filter on other columns moves below the watermark,
+    # which the marker then never advances.
+    return s.filter((F.col("interval") == "1s") & (F.col("open_time") < F.lit(END_OF_INPUT)))
 
 
 def minute_bars(stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
