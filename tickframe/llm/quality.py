@@ -82,17 +82,22 @@ def measured(docs: DataFrame) -> DataFrame:
                        repeated_lines(text).alias("n_dup_lines")).select("*", "of_words.*").drop("of_words")
 
 
-# The rules read the text itself rather than the counts above, so that a rule
-# that never runs costs nothing.  Shares are of characters unless named.
-TEXT = F.coalesce(F.col("text"), F.lit(""))
-RULES = [
-    Rule("symbols", matches(TEXT, SYMBOLS) * 10 > matches(TEXT, SPACE) + 1),
-    Rule("few_letters", matches(TEXT, r"[^\p{L}\s]") * 2 > F.length(TEXT)),
-    Rule("shouting", matches(TEXT, r"\p{Lu}") * 2 > F.length(TEXT)),
-    Rule("repeated_lines", repeated_lines(TEXT) * 2 > matches(TEXT, "\n") + 1),
-    Rule("long_words", F.length(TEXT) > 40 * (matches(TEXT, SPACE) + 1)),
-    Rule("markup", matches(TEXT, r"</?[a-zA-Z][^<>]{0,200}>|[{};]\s*\n") * 5 > matches(TEXT, SPACE) + 1),
-]
+def text_rules() -> list[Rule]:
+    """Rules on the column ``text``.
+
+    They read the text itself rather than the counts above, so that a rule that
+    never runs costs nothing.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    gaps = matches(text, SPACE) + 1
+    return [
+        Rule("symbols", matches(text, SYMBOLS) * 10 > gaps),
+        Rule("few_letters", matches(text, r"[^\p{L}\s]") * 2 > F.length(text)),
+        Rule("shouting", matches(text, r"\p{Lu}") * 2 > F.length(text)),
+        Rule("repeated_lines", repeated_lines(text) * 2 > matches(text, "\n") + 1),
+        Rule("long_words", F.length(text) > 40 * gaps),
+        Rule("markup", matches(text, r"</?[a-zA-Z][^<>]{0,200}>|[{};]\s*\n") * 5 > gaps),
+    ]
 
 
 def cascade_order(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
@@ -120,7 +125,7 @@ def first_broken(rules: list[Rule]) -> Column:
     return verdict
 
 
-def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
     """One row per document: counts, base_failed, kept and broken_rule.
 
     A document fails the base with fewer than ``min_words`` words, or with more
@@ -130,5 +135,5 @@ def judge_quality(docs: DataFrame, rules: list[Rule] = RULES, min_words: int = 5
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     judged = measured(docs).withColumn("base_failed", failed)
-    return (judged.withColumn("broken_rule", F.when(~F.col("base_failed"), first_broken(cascade_order(docs, rules))))
+    return (judged.withColumn("broken_rule", F.when(~F.col("base_failed"), first_broken(cascade_order(docs, rules or text_rules()))))
             .withColumn("kept", ~F.col("base_failed") & F.col("broken_rule").isNull()).drop("text"))
