@@ -20,7 +20,9 @@ from tickframe.plans import macro as MA
 from tickframe.plans import market as M
 from tickframe.plans import model as ML
 from tickframe.plans import reports as R
+from tickframe.plans import research as RE
 from tickframe.plans import sentiment as S
+from tickframe.plans import trades as TR
 from tickframe.session import ensure_utc, new_work_path, shared_dir
 from tickframe.sources import payloads as P
 from tickframe.sources import sinks
@@ -314,90 +316,149 @@ def baseline_classifier(spark: SparkSession, data_dir: str, model_path: str | No
     return ML.baseline_report(split, model_path)
 
 
+# ------------------------------------------------------------------ trades and research
+
+
+def trades_to_candles(spark: SparkSession, data_dir: str, interval: str = "1s") -> DataFrame:
+    return TR.trades_to_candles(_raw(spark, data_dir, "trade_rows"), interval)
+
+
+def trade_candle_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    seconds = clean_candles(spark, data_dir).filter(F.col("interval") == "1s")
+    return TR.trade_candle_check(seconds, trades_to_candles(spark, data_dir))
+
+
+def _daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series are keyed by interval, so daily features need daily candles only."""
+    return C.candle_features(clean_candles(spark, data_dir).filter(F.col("interval") == "1d"))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.trend_backtest(_daily_features(spark, data_dir))
+
+
+def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.feature_rank_ic(_daily_features(spark, data_dir))
+
+
+def walk_forward_split(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    frame = C.feature_frame(clean_candles(spark, data_dir))
+    features = C.finite_features(frame, ["label_time"]).dropna(subset=C.FEATURE_COLUMNS)
+    shared_dir(spark)
+    return ML.walk_forward_split(features.checkpoint(), folds)
+
+
 # ------------------------------------------------------------------ writers
+#
+# Each job returns the table it saved.  Without a path it saves to a new folder
+# under the shared one.  A result is complete and checked before it replaces
+# earlier output.
 
 
-def _publish(df: DataFrame, what: str) -> DataFrame:
-    """Materialise a result in the shared checkpoint folder and fail on no rows,
-    so a failed run never replaces good output."""
-    done = df.checkpoint(eager=True)
+def _checked(df: DataFrame, what: str) -> DataFrame:
+    """Store a result in the shared checkpoint folder and fail when it has no rows."""
+    shared_dir(df.sparkSession)
+    done = df.checkpoint()
     require_rows(done, what)
     return done
 
 
-def write_clean_candles(spark: SparkSession, data_dir: str, out: str, as_of=None) -> DataFrame:
-    """Save clean candles as CSV; logs the count of bars off their interval grid."""
-    clean = _publish(clean_candles(spark, data_dir, as_of), "clean candles")
+def _save(df: DataFrame, out: str | None, name: str, partition_by=()) -> DataFrame:
+    out = out or new_work_path(df.sparkSession, name)
+    sinks.write_parquet(df, out, partition_by)
+    return df.sparkSession.read.parquet(out).select(*df.columns)
+
+
+def _save_csv(df: DataFrame, out: str | None, name: str) -> DataFrame:
+    out = out or new_work_path(df.sparkSession, name)
+    sinks.write_csv(df, out)
+    return sinks.read_csv_typed(df.sparkSession, out, df.schema)
+
+
+def _quarantine(documents: DataFrame, out: str | None, name: str) -> None:
+    """Save the ids of rejected documents with the reason."""
+    rejected = documents.filter(F.col("reason").isNotNull()).select("payload_id", "reason")
+    _save(rejected, out, f"{name}-rejected")
+
+
+def write_clean_candles(spark: SparkSession, data_dir: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Save clean candles; logs the count of bars off their interval grid."""
+    clean = _checked(clean_candles(spark, data_dir, as_of), "clean candles")
     gaps = C.candle_gaps(clean).count()
     if gaps:
         log.warning("clean candles: %d bars whose step is not one interval", gaps)
-    sinks.write_csv(clean.orderBy("symbol", "interval", "open_time"), out)
-    return clean
+    return _save(clean, out, "clean-candles")
 
 
-def write_candle_features(spark: SparkSession, data_dir: str, out: str, as_of=None) -> DataFrame:
-    clean = clean_candles(spark, data_dir, as_of)
-    cells = C.infinite_cell_counts(clean).collect()
+def write_candle_features(spark: SparkSession, data_dir: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Save candle features; logs the infinite cells that were removed."""
+    shared_dir(spark)
+    frame = C.feature_frame(clean_candles(spark, data_dir, as_of), with_flags=True).checkpoint()
+    cells = C.count_infinite(frame).collect()
     if cells:
         log.warning("candle features: non-finite cells %s", {r[0]: r[1] for r in cells})
-    feats = _publish(C.candle_features(clean), "candle features")
-    sinks.write_parquet(feats, out)
-    return feats
+    features = C.finite_features(frame).dropna()
+    require_rows(features, "candle features")
+    return _save(features, out, "candle-features")
 
 
-def write_market_features(spark: SparkSession, data_dir: str, out: str, as_of=None) -> DataFrame:
-    feats = _publish(market_features(spark, data_dir, as_of), "market features")
-    sinks.write_parquet(feats, out)
-    return feats
+def write_clean_market(spark: SparkSession, data_dir: str, out: str | None = None, quarantine: str | None = None,
+                       as_of=None) -> DataFrame:
+    raw = _raw(spark, data_dir, "market_payloads")
+    _quarantine(P.market_documents(raw), quarantine, "clean-market")
+    return _save(_checked(M.clean_market_chart(raw, as_of), "clean market"), out, "clean-market")
 
 
-def write_clean_market(spark: SparkSession, data_dir: str, out: str, quarantine: str, as_of=None) -> DataFrame:
-    raw = _raw(spark, data_dir, "market_payloads")
-    sinks.write_parquet(
-        P.market_documents(raw).filter(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "reason"),
-        quarantine,
-    )
-    clean = _publish(M.clean_market_chart(raw, as_of), "clean market")
-    sinks.write_csv(clean.orderBy("symbol", "date"), out)
-    return clean
+def write_market_features(spark: SparkSession, data_dir: str, out: str | None = None, as_of=None) -> DataFrame:
+    return _save(_checked(market_features(spark, data_dir, as_of), "market features"), out, "market-features")
 
 
-def write_clean_sentiment(spark: SparkSession, data_dir: str, out: str, quarantine: str) -> DataFrame:
+def write_clean_sentiment(spark: SparkSession, data_dir: str, out: str | None = None,
+                          quarantine: str | None = None) -> DataFrame:
     raw = _raw(spark, data_dir, "sentiment_payloads")
-    sinks.write_parquet(P.sentiment_documents(raw).filter(F.col("reason").isNotNull()).select("payload_id", "reason"),
-                        quarantine)
-    clean = _publish(S.clean_sentiment(raw), "clean sentiment")
-    sinks.write_csv(clean.orderBy("date"), out)
-    return clean
+    _quarantine(P.sentiment_documents(raw), quarantine, "clean-sentiment")
+    return _save_csv(_checked(S.clean_sentiment(raw), "clean sentiment").orderBy("date"), out, "clean-sentiment")
 
 
-def write_clean_macro(spark: SparkSession, data_dir: str, out: str, quarantine: str, as_of=None) -> DataFrame:
+def write_clean_macro(spark: SparkSession, data_dir: str, out: str | None = None, quarantine: str | None = None,
+                      as_of=None) -> DataFrame:
     raw = _raw(spark, data_dir, "macro_payloads")
-    sinks.write_parquet(P.macro_documents(raw).filter(F.col("reason").isNotNull()).select("payload_id", "reason"),
-                        quarantine)
-    clean = _publish(MA.clean_macro(raw, as_of), "clean macro")
-    sinks.write_csv(clean.orderBy("date"), out)
-    return clean
+    _quarantine(P.macro_documents(raw), quarantine, "clean-macro")
+    return _save_csv(_checked(MA.clean_macro(raw, as_of), "clean macro").orderBy("date"), out, "clean-macro")
 
 
-def write_sentiment_grid(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    table = _publish(sentiment_grid_features(spark, data_dir), "sentiment grid")
-    grid = S.candle_grid(clean_candles(spark, data_dir))
-    sinks.write_parquet(table.orderBy("symbol", "date"), out)
-    report = R.feature_output_check(spark.read.parquet(out), grid, spark.read.parquet(out))
-    from tickframe.operators.quality import require_clean
+def write_macro_by_release(spark: SparkSession, data_dir: str, out: str | None = None, quarantine: str | None = None,
+                           unreleased: str | None = None, as_of=None) -> DataFrame:
+    """Save the macro table by publication day, and the figures without a known one."""
+    raw = _raw(spark, data_dir, "macro_payloads")
+    _quarantine(P.macro_documents(raw), quarantine, "macro-by-release")
+    shared_dir(spark)
+    figures = MA.with_release_day(
+        MA.kept_observations(raw, as_of), _raw(spark, data_dir, "macro_releases")).checkpoint()
+    _save(figures.filter(F.col("release_day").isNull()).select("series_id", "date", "value"),
+          unreleased, "macro-unreleased")
+    table = MA.macro_by_release(figures, MA.series_names(raw))
+    return _save_csv(table.orderBy("date"), out, "macro-by-release")
 
-    require_clean(report.withColumnRenamed("check_name", "rule"), ValueError, "sentiment grid output")
-    return table
+
+def write_sentiment_grid(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the sentiment grid, sorted, after checking its keys against the candle grid."""
+    table = _checked(sentiment_grid_features(spark, data_dir), "sentiment grid")
+    grid = S.candle_grid(clean_candles(spark, data_dir))
+    keys = table.select("symbol", "date")
+    if keys.exceptAll(grid).count() or grid.exceptAll(keys).count():
+        raise ValueError("sentiment grid keys differ from the candle grid")
+    return _save(table.orderBy("symbol", "date"), out, "sentiment-grid")
 
 
-def write_daily_panel(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    panel = _publish(daily_feature_panel(spark, data_dir), "daily panel")
-    sinks.write_parquet(panel, out, partition_by=["date"])
-    return panel
+def write_daily_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    panel = _checked(daily_feature_panel(spark, data_dir), "daily panel")
+    return _save(panel.repartition("date"), out, "daily-panel", partition_by=["date"])
 
 
-def write_market_envelopes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    env = market_payload_envelope(spark, data_dir)
-    sinks.write_text_lines(env, "payload", out)
-    return env
+def write_market_envelopes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save one document a line; returns the documents with their pair."""
+    shared_dir(spark)
+    envelopes = market_payload_envelope(spark, data_dir).checkpoint()
+    sinks.write_text_lines(envelopes, "payload", out or new_work_path(spark, "market-envelopes"))
+    return envelopes

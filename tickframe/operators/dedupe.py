@@ -38,18 +38,6 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     return out.select(*keys, "_last.*").select(*df.columns)
 
 
-def is_last_expr(keys: Sequence[str], order: str) -> Column:
-    """True on the row holding the greatest ``order`` of its key (window form)."""
-    from pyspark.sql import Window
-
-    return F.col(order) == F.max(order).over(Window.partitionBy(*_names(keys)))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact duplicate rows; nulls compare equal."""
-    return df.dropDuplicates()
-
-
 def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows, distinct keys and surplus = rows - distinct keys."""
     per_key = df.groupBy(*_names(keys)).agg(F.count(F.lit(1)).alias("_n"))

@@ -11,13 +11,13 @@ is quadratic.  The recurrence is affine, so it splits into blocks of rows:
 
 1. Inside a block, with f = running count of finite rows,
    ``local = r^f * running_sum(a * x * r^-f)`` is the EMA started from zero.
-2. Each block reports (F = finite rows, L = last local, xf = first finite x).
-3. The state entering block k folds the previous blocks in order:
-   ``state = state * r^F + L``; a block met while no state exists starts one
-   at ``L + r^F * xf`` (the series starts there).  Blocks further back than
-   the fold frame weigh less than 2^-60 and are left out.
-4. ``ema = local + r^f * state`` (or ``xf`` in place of the state at the
-   series start).
+2. Each block reports its finite rows, its last ``local`` and its first finite x.
+3. A block's closing state folds the blocks before it, found by their position
+   among the *finite* rows of the series: only finite rows age the state, so
+   however many skipped rows lie between, no block that matters is left out.
+   Blocks whose values weigh less than 2^-100 add nothing to a double.
+4. A block opens with the closing state of the block that ends where it starts,
+   and ``ema = local + r^f * opening state``.
 
 Rows must carry a dense 0-based position (``index_rows``).  All steps are
 windows partitioned by (series, block) or small block tables, so no step
@@ -34,10 +34,12 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.arithmetic import is_finite
 from tickframe.operators.series import BLOCK, HOME, ROW, with_halo
+from tickframe.session import shared_dir
 
 EMA_BLOCK_ROWS = 256
-CARRY_BLOCK_ROWS = 4096
-_NEGLIGIBLE_LOG = 60 * math.log(2.0)
+# Blocks whose finite rows are summed together before their running totals.
+COUNT_BLOCKS = 1 << 16
+_NEGLIGIBLE_LOG = 100 * math.log(2.0)
 
 
 def decay(span: int) -> float:
@@ -46,23 +48,15 @@ def decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
-def fold_blocks(span: int, block_rows: int = EMA_BLOCK_ROWS) -> int:
-    """Previous blocks whose carried weight can exceed 2^-60 of the state."""
-    r = decay(span)
-    if r == 0.0:
-        return 1
-    return int(math.ceil(_NEGLIGIBLE_LOG / (block_rows * -math.log(r)))) + 1
-
+def block_length(span: int) -> int:
+    """Rows a block, growing with the span so that a state always folds few blocks."""
+    return max(EMA_BLOCK_ROWS, 1 << (span - 1).bit_length())
 
-def _carry_step(decay_rate: float, name: str):
-    """Fold one earlier block into the carried state (null until the series starts)."""
-    r = F.lit(decay_rate)
 
-    def step(acc, e):
-        start = F.when(e["_F"] > 0, e[f"_L_{name}"] + F.pow(r, e["_F"]) * e["_xf"])
-        return F.when(acc.isNull(), start).otherwise(acc * F.pow(r, e["_F"]) + e[f"_L_{name}"])
-
-    return step
+def memory_rows(span: int) -> int:
+    """Finite rows after which a value weighs less than 2^-100 of the state."""
+    r = decay(span)
+    return 1 if r == 0.0 else math.ceil(_NEGLIGIBLE_LOG / -math.log(r))
 
 
 def add_ema(
@@ -73,60 +67,89 @@ def add_ema(
     names: Sequence[str] | None = None,
     *,
     index: str = ROW,
-    block_rows: int = EMA_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Add one EMA column per span, over each series ordered by ``index``."""
-    keys = list(keys)
-    spans = [int(s) for s in spans]
     names = list(names) if names is not None else [f"ema_{s}" for s in spans]
+    by_length: dict[int, dict[str, int]] = {}
+    for span, name in zip(spans, names):
+        by_length.setdefault(block_rows or block_length(int(span)), {})[name] = int(span)
+    for rows, members in by_length.items():
+        df = _add_blocked(df, list(keys), value, members, index, rows)
+    return df
+
+
+def _add_blocked(df: DataFrame, keys: list[str], value: str, spans: dict[str, int],
+                 index: str, block_rows: int) -> DataFrame:
     x = F.col(value)
-    fin = F.coalesce(is_finite(x), F.lit(False))
-    blk = "_eblk"
-    base = df.withColumn(blk, F.floor(F.col(index) / F.lit(block_rows)).cast("long")).withColumn(
-        "_fin", fin
-    )
-    w = Window.partitionBy(*keys, blk).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
-    base = base.withColumn("_f", F.sum(F.col("_fin").cast("int")).over(w))
-    for s, name in zip(spans, names):
-        r = decay(s)
+    finite = F.coalesce(is_finite(x), F.lit(False))
+    block = F.floor(F.col(index) / F.lit(block_rows)).cast("long")
+    w = Window.partitionBy(*keys, "_eblk").orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    base = df.withColumn("_eblk", block).withColumn("_x", F.when(finite, x))
+    base = base.withColumn("_f", F.count("_x").over(w))
+
+    def local(span: int):
+        r = decay(span)
         if r == 0.0:
-            local = F.last(F.when(F.col("_fin"), x), ignorenulls=True).over(w)
-        else:
-            a = 1.0 - r
-            term = F.when(F.col("_fin"), F.lit(a) * x * F.pow(F.lit(r), -F.col("_f")))
-            local = F.pow(F.lit(r), F.col("_f")) * F.sum(term).over(w)
-        base = base.withColumn(f"_loc_{name}", F.coalesce(local, F.lit(0.0)))
-
-    # One row per block: finite count, last local value per span, first finite x.
-    summary = base.groupBy(*keys, blk).agg(
-        F.max_by(F.struct("_f", *[f"_loc_{n}" for n in names]), F.col(index)).alias("_end"),
-        F.min_by(F.when(F.col("_fin"), x), F.when(F.col("_fin"), F.col(index))).alias("_xf"),
+            return F.last("_x", ignorenulls=True).over(w)
+        return F.pow(F.lit(r), "_f") * F.sum(F.lit(1.0 - r) * F.col("_x") * F.pow(F.lit(r), -F.col("_f"))).over(w)
+
+    base = base.select("*", *[F.coalesce(local(s), F.lit(0.0)).alias(f"_loc_{n}") for n, s in spans.items()])
+    opening = _opening_states(base, keys, spans, index, block_rows)
+    out = base.join(opening, [*keys, "_eblk"], "left")
+    emas = []
+    for name, span in spans.items():
+        before = F.coalesce(f"_open_{name}", "_first_x")
+        emas.append((F.col(f"_loc_{name}") + F.pow(F.lit(decay(span)), "_f") * before).alias(name))
+    # Rows before the first finite value of a series have no average yet.
+    started = (F.col("_f") > 0) | (F.col("_before") > 0)
+    out = out.select(*df.columns, started.alias("_started"), *emas)
+    return out.select(*df.columns, *[F.when(F.col("_started"), F.col(n)).alias(n) for n in spans])
+
+
+def _opening_states(base: DataFrame, keys: list[str], spans: dict[str, int], index: str,
+                    block_rows: int) -> DataFrame:
+    """Per block: finite rows before it, its first finite value and the state it opens with."""
+    blocks = base.groupBy(*keys, "_eblk").agg(
+        F.max("_f").alias("_n"),
+        F.min_by("_x", F.when(F.col("_x").isNotNull(), F.col(index))).alias("_first_x"),
+        F.max_by(F.struct(*[f"_loc_{n}" for n in spans]), F.col(index)).alias("_last"),
+    )
+    # The block table is small and read several times; stored, it is computed once.
+    shared_dir(base.sparkSession)
+    blocks = _finite_rows_before(blocks.checkpoint(), keys)
+
+    memory = max(memory_rows(s) for s in spans.values()) + block_rows
+    filled = with_halo(blocks.filter("_n > 0"), "_before", max(1 << 20, 4 * memory), behind=memory)
+    recent = Window.partitionBy(*keys, BLOCK).orderBy("_before").rangeBetween(-memory, 0)
+    filled = filled.withColumn("_recent", F.collect_list(F.struct("_n", "_first_x", "_last")).over(recent))
+
+    def closing(name: str, span: int):
+        r = F.lit(decay(span))
+
+        def step(state, b):
+            return F.coalesce(state, b["_first_x"]) * F.pow(r, b["_n"]) + b["_last"][f"_loc_{name}"]
+
+        return F.aggregate("_recent", F.lit(None).cast("double"), step).alias(f"_open_{name}")
+
+    closed = filled.filter(F.col(HOME)).select(
+        *keys, (F.col("_before") + F.col("_n")).alias("_before"), *[closing(n, s) for n, s in spans.items()]
     )
-    summary = summary.select(
-        *keys,
-        blk,
-        F.col("_end._f").alias("_F"),
-        F.col("_xf"),
-        *[F.col(f"_end._loc_{n}").alias(f"_L_{n}") for n in names],
+    return blocks.drop("_n", "_last").join(closed, [*keys, "_before"], "left")
+
+
+def _finite_rows_before(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_before``, the finite rows of the series ahead of each block.
+
+    Totals run over groups of blocks first, then inside each group.
+    """
+    blocks = blocks.withColumn("_group", F.floor(F.col("_eblk") / F.lit(COUNT_BLOCKS)).cast("long"))
+    earlier = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = blocks.groupBy(*keys, "_group").agg(F.sum("_n").alias("_total"))
+    groups = groups.select(*keys, "_group", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_ahead"))
+    inside = Window.partitionBy(*keys, "_group").orderBy("_eblk").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.join(groups, [*keys, "_group"])
+        .withColumn("_before", F.col("_ahead") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        .drop("_group", "_ahead")
     )
-    frame = max(fold_blocks(s, block_rows) for s in spans)
-    halo = with_halo(summary, blk, CARRY_BLOCK_ROWS, behind=min(frame, CARRY_BLOCK_ROWS - 1))
-    cw = Window.partitionBy(*keys, BLOCK).orderBy(blk).rowsBetween(-frame, -1)
-    prev = F.collect_list(F.struct("_F", "_xf", *[f"_L_{n}" for n in names])).over(cw)
-    halo = halo.withColumn("_prev", prev)
-    carried = []
-    for s, name in zip(spans, names):
-        state = F.aggregate(F.col("_prev"), F.lit(None).cast("double"), _carry_step(decay(s), name))
-        carried.append(state.alias(f"_C_{name}"))
-    carry = halo.filter(F.col(HOME)).select(*keys, blk, "_xf", *carried)
-
-    out = base.join(carry, [*keys, blk], "left")
-    for s, name in zip(spans, names):
-        r = F.lit(decay(s))
-        rf = F.pow(r, F.col("_f"))
-        ema = F.when(
-            F.col(f"_C_{name}").isNotNull(), F.col(f"_loc_{name}") + rf * F.col(f"_C_{name}")
-        ).when(F.col("_f") > 0, F.col(f"_loc_{name}") + rf * F.col("_xf"))
-        out = out.withColumn(name, ema)
-    drop = [blk, "_fin", "_f", "_xf"] + [f"_loc_{n}" for n in names] + [f"_C_{n}" for n in names]
-    return out.drop(*drop)

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 
 def rule_table(df: DataFrame, rules: Sequence[tuple[str, Column]], name_col: str = "rule",
-               no_col: str = "rule_no") -> DataFrame:
+               no_col: str = "rule_no", count_col: str = "violations", first_no: int = 1) -> DataFrame:
     """One row per rule, in the given order: (name, number, violations).
 
-    Each rule is a Column holding that rule's violation count as an aggregate
+    Each rule is a Column holding that rule's count as an aggregate
     expression over ``df``.
     """
     agg = df.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(f"_r{i}") for i, (_, expr) in enumerate(rules)])
     stack = F.stack(
         F.lit(len(rules)),
-        *[x for i, (name, _) in enumerate(rules) for x in (F.lit(name), F.lit(i + 1), F.col(f"_r{i}"))],
-    ).alias(name_col, no_col, "violations")
+        *[x for i, (name, _) in enumerate(rules) for x in (F.lit(name), F.lit(i + first_no), F.col(f"_r{i}"))],
+    ).alias(name_col, no_col, count_col)
     return agg.select(stack)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.arithmetic import finite_or_null, non_finite, safe_div
@@ -20,9 +20,9 @@ from tickframe.functions.parsing import clean_symbol, parse_number, parse_utc_ti
 from tickframe.operators.dedupe import keep_last
 from tickframe.operators.ema import add_ema
 from tickframe.operators.intervals import interval_seconds
+from tickframe.operators.quality import rule_table
 from tickframe.operators.series import HOME, ROW, block_window, index_rows, with_halo
-from tickframe.session import ensure_utc
-from tickframe.sources.tables import KLINE_TEXT_COLUMNS, read_table
+from tickframe.sources.tables import KLINE_TEXT_COLUMNS
 
 SERIES_KEYS = ["symbol", "interval"]
 BAR_KEYS = ["symbol", "interval", "open_time"]
@@ -149,39 +149,29 @@ def clean_candles(raw: DataFrame, as_of=None) -> DataFrame:
 
 
 def candle_cleaning_audit(raw: DataFrame, as_of=None) -> DataFrame:
-    """Lines removed at each cleaning step (first failed step wins) and rows kept."""
-    lines = parse_kline_lines(raw)
-    closed = closed_filter(as_of)
-    complete = complete_filter()
-    from pyspark.sql import Window
-
-    best = F.max(F.when(closed & complete, F.col("line_id"))).over(Window.partitionBy(*BAR_KEYS))
-    step = (
-        F.when(~closed, F.lit(2))
-        .when(~complete, F.lit(3))
-        .when(F.col("line_id") != best, F.lit(4))
-        .when(~valid_candle(), F.lit(5))
-        .otherwise(F.lit(6))
-    )
-    counted = lines.select(step.alias("step_no")).groupBy("step_no").agg(F.count(F.lit(1)).alias("rows"))
-    steps = lines.sparkSession.createDataFrame(
-        [
-            (1, "input"),
-            (2, "unclosed_or_no_close"),
-            (3, "missing_value"),
-            (4, "duplicate"),
-            (5, "invalid"),
-            (6, "output"),
-        ],
-        "step_no int, step string",
-    )
-    total = lines.agg(F.lit(1).alias("step_no"), F.count(F.lit(1)).alias("rows"))
-    counts = counted.unionByName(total)
-    return (
-        steps.join(F.broadcast(counts), "step_no", "left")
-        .select("step", "step_no", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
-        .orderBy("step_no")
-    )
+    """Lines removed at each cleaning step (first failed step wins) and rows kept.
+
+    Usable lines beyond one a bar are duplicates, and a bar whose last usable
+    line breaks a candle rule is invalid, so counts a bar give every step.
+    """
+    closed, complete = closed_filter(as_of), complete_filter()
+    usable = closed & complete
+    bars = parse_kline_lines(raw).groupBy(*BAR_KEYS).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(~closed).alias("_unclosed"),
+        F.count_if(closed & ~complete).alias("_incomplete"),
+        F.count_if(usable).alias("_usable"),
+        F.max_by(F.struct("close_time", *NUMBER_COLUMNS), F.when(usable, F.col("line_id"))).alias("_last"),
+    ).select("*", "_last.*")
+    found, kept = F.count_if(F.col("_usable") > 0), F.count_if(valid_candle())
+    return rule_table(bars, [
+        ("input", F.sum("_lines")),
+        ("unclosed_or_no_close", F.sum("_unclosed")),
+        ("missing_value", F.sum("_incomplete")),
+        ("duplicate", F.sum("_usable") - found),
+        ("invalid", found - kept),
+        ("output", kept),
+    ], "step", "step_no", "rows")
 
 
 # ---------------------------------------------------------------- features
@@ -197,14 +187,15 @@ def _pct(c: Column, prev: Column) -> Column:
     return safe_div(c, prev) - F.lit(1.0)
 
 
-def _feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
-    """Untrimmed features for every clean row, plus ``_row`` (position in series).
+def feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
+    """Untrimmed features for every clean row, and ``label_time``, when its targets are known.
 
     With ``with_flags`` each feature also gets a ``_nf_<name>`` flag: true where
     plain floating point would give an infinite or undefined value.
     """
-    base = clean.select(*BAR_KEYS[:2], "open_time", *NUMBER_COLUMNS)
+    base = clean.select(*BAR_KEYS, "close_time", *NUMBER_COLUMNS)
     idx = index_rows(base, SERIES_KEYS, "open_time")
+    idx = add_ema(idx, SERIES_KEYS, "close", EMA_SPANS, [f"ema_{n}d" for n in EMA_SPANS])
     rows = with_halo(idx, ROW, FEATURE_BLOCK_ROWS, behind=LOOKBACK_ROWS, ahead=1)
     w = block_window(SERIES_KEYS)
     close, volume = F.col("close"), F.col("volume")
@@ -218,6 +209,7 @@ def _feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
     first.append(F.lag("quote_asset_volume", 1).over(w).alias("_prev_quote"))
     first.append(F.lag("number_of_trades", 1).over(w).alias("_prev_trades"))
     first.append(nxt.alias("target_close_next_1d"))
+    first.append(F.lead("close_time", 1).over(w).alias("label_time"))
     stage1 = rows.select(*first)
     ratio = safe_div(F.col("close"), F.col("_prev_close"))
     stage1 = stage1.withColumn("log_return_1d", F.when(ratio > 0, F.log(ratio)))
@@ -250,8 +242,7 @@ def _feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
         "volume_zscore_24d",
         safe_div(F.col("volume") - F.col("volume_sma_24d"), F.col("_volume_std_24d")),
     )
-    home = stage2.filter(F.col(HOME))
-    return add_ema(home, SERIES_KEYS, "close", EMA_SPANS, [f"ema_{n}d" for n in EMA_SPANS])
+    return stage2.filter(F.col(HOME))
 
 
 def _non_finite_flags(w) -> list[Column]:
@@ -312,19 +303,23 @@ def candle_features(clean: DataFrame, *, trim: bool = True) -> DataFrame:
     with every feature present are kept, so a series of n rows yields at most
     n - 73 rows (72 log returns of warm-up, and the last row has no target).
     """
-    feats = _feature_frame(clean)
-    out = feats.select(
-        *[
-            (finite_or_null(F.col(c)) if c not in BAR_KEYS else F.col(c)).alias(c)
-            for c in FEATURE_COLUMNS
-        ]
-    )
+    out = finite_features(feature_frame(clean))
     return out.dropna() if trim else out
 
 
+def finite_features(frame: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The feature columns of a feature frame, non-finite cells as null."""
+    values = [finite_or_null(F.col(c)).alias(c) for c in FEATURE_COLUMNS if c not in BAR_KEYS]
+    return frame.select(*BAR_KEYS, *values, *extra)
+
+
 def infinite_cell_counts(clean: DataFrame) -> DataFrame:
     """Cells per feature column that plain floating point would make infinite or NaN."""
-    feats = _feature_frame(clean, with_flags=True)
+    return count_infinite(feature_frame(clean, with_flags=True))
+
+
+def count_infinite(feats: DataFrame) -> DataFrame:
+    """The same counts from a feature frame made with flags."""
     flag_cols = [c for c in feats.columns if c.startswith("_nf_")]
     sums = feats.agg(*[F.sum(F.col(c).cast("long")).alias(c[4:]) for c in flag_cols])
     stack = F.stack(
@@ -364,9 +359,14 @@ def ema_series(clean: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
 
 
 def latest_candles(clean: DataFrame, n: int = 730) -> DataFrame:
-    """The latest n bars of every series (all of a shorter series)."""
-    idx = index_rows(clean, SERIES_KEYS, "open_time")
-    return idx.filter(F.col(ROW) >= F.col("_series_rows") - F.lit(int(n))).select(*CANDLE_COLUMNS)
+    """The latest n bars of every series (all of a shorter series).
+
+    Spark cuts each series to its n latest rows before the shuffle, for n up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("open_time"))
+    ranked = clean.withColumn("_newest", F.row_number().over(newest))
+    return ranked.filter(F.col("_newest") <= int(n)).select(*CANDLE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -478,19 +478,6 @@ def raw_line_text(raw: DataFrame) -> DataFrame:
     return raw.select(*KLINE_TEXT_COLUMNS)
 
 
-# ---------------------------------------------------------------- table-level entry points
-
-
-def clean_candles_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Clean candles from ``<data_dir>/kline_rows.parquet``."""
-    ensure_utc(spark)
-    return clean_candles(read_table(spark, data_dir, "kline_rows"), as_of)
-
-
-def candle_features_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return candle_features(clean_candles_table(spark, data_dir, as_of))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of the same rules, over the raw tables registered as
 # views under their own names; used by the tests to cross-check the jobs.

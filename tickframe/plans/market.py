@@ -11,20 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.arithmetic import finite_or_null, safe_div
 from tickframe.functions.parsing import blank_to_null, clean_symbol, strip_text
 from tickframe.operators.dedupe import keep_last
-from tickframe.session import ensure_utc
+from tickframe.operators.quality import rule_table
 from tickframe.sources.payloads import MARKET_METRICS, decode_market_chart, market_documents
-from tickframe.sources.tables import read_table
 
 # Largest epoch milliseconds taken as a time (the end of year 9999); larger
 # stamps are junk and give no date instead of an overflow.
 MAX_EPOCH_MS = 253_402_300_799_999
 
+# List positions of a row's three points.
+POSITIONS = ["_pos_prices", "_pos_market_caps", "_pos_total_volumes"]
 MARKET_COLUMNS = [
     "symbol",
     "coingecko_id",
@@ -60,21 +61,28 @@ def as_of_date(as_of=None) -> Column:
 
 
 def aligned_points(payloads: DataFrame) -> DataFrame:
-    """Three-way inner join of each pair entry's lists on the exact millisecond."""
-    pts = decode_market_chart(payloads)
-    keys = ["payload_id", "key_pos", "ts_ms"]
+    """Three-way inner join of each pair entry's lists on the exact millisecond.
+
+    The points of one stamp are gathered and combined, so every document is
+    decoded once; a stamp missing from a list gives no row, and repeated
+    stamps multiply.
+    """
+    pts = decode_market_chart(payloads).filter(F.col("ts_ms").isNotNull())
+    names = {"prices": "coingecko_price_usd", "market_caps": "coingecko_market_cap_usd",
+             "total_volumes": "coingecko_total_volume_usd"}
 
-    def metric(name: str, value: str, pos: str) -> DataFrame:
-        m = pts.filter(F.col("metric") == name)
-        cols = [F.col(k) for k in keys] + [F.col("value").alias(value), F.col("pos").alias(pos)]
-        if name == "prices":
-            cols += [F.col("symbol_key"), F.col("coingecko_id")]
-        return m.select(*cols)
+    def points(metric: str) -> Column:
+        return F.collect_list(F.when(F.col("metric") == metric, F.struct("value", "pos"))).alias(metric)
 
-    prices = metric("prices", "coingecko_price_usd", "_pos_p")
-    caps = metric("market_caps", "coingecko_market_cap_usd", "_pos_c")
-    vols = metric("total_volumes", "coingecko_total_volume_usd", "_pos_v")
-    return prices.join(caps, keys).join(vols, keys)
+    out = pts.groupBy("payload_id", "key_pos", "ts_ms").agg(
+        F.first("symbol_key").alias("symbol_key"),
+        F.first("coingecko_id").alias("coingecko_id"),
+        *[points(m) for m in names],
+    )
+    for metric, value in names.items():
+        out = out.withColumn(metric, F.explode(metric))
+        out = out.withColumn(value, F.col(f"{metric}.value")).withColumn(f"_pos_{metric}", F.col(f"{metric}.pos"))
+    return out.drop(*names)
 
 
 def _typed_points(payloads: DataFrame) -> DataFrame:
@@ -82,9 +90,7 @@ def _typed_points(payloads: DataFrame) -> DataFrame:
     return j.select(
         "payload_id",
         "key_pos",
-        "_pos_p",
-        "_pos_c",
-        "_pos_v",
+        *POSITIONS,
         clean_symbol("symbol_key").alias("symbol"),
         F.coalesce(strip_text("coingecko_id"), F.lit("")).alias("coingecko_id"),
         F.to_date(F.when(F.abs(F.col("ts_ms")) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(F.col("ts_ms"))))
@@ -114,7 +120,7 @@ def _valid_row() -> Column:
     )
 
 
-ORDER = ["payload_id", "key_pos", "_pos_p", "_pos_c", "_pos_v"]
+ORDER = ["payload_id", "key_pos", *POSITIONS]
 
 
 def validated_market_rows(payloads: DataFrame, as_of=None) -> DataFrame:
@@ -134,42 +140,32 @@ def clean_market_chart(payloads: DataFrame, as_of=None) -> DataFrame:
 
 
 def market_cleaning_audit(payloads: DataFrame, as_of=None) -> DataFrame:
-    """Documents rejected, joined rows, and rows removed at each later step."""
-    spark = payloads.sparkSession
-    rejected = market_documents(payloads).agg(
-        F.lit(1).alias("step_no"), F.count_if(F.col("reason").isNotNull()).cast("long").alias("rows")
-    )
-    pts = _typed_points(payloads)
-    best = F.max(
-        F.when((F.col("date") < as_of_date(as_of)) & _values_present() & _valid_row(), F.struct(*ORDER))
-    ).over(Window.partitionBy("symbol", "date"))
-    step = (
-        F.when(~F.coalesce(F.col("date") < as_of_date(as_of), F.lit(False)), F.lit(3))
-        .when(~_values_present(), F.lit(4))
-        .when(~_valid_row(), F.lit(5))
-        .when(F.struct(*ORDER) != best, F.lit(6))
-        .otherwise(F.lit(7))
-    )
-    per_step = pts.select(step.alias("step_no")).groupBy("step_no").agg(F.count(F.lit(1)).alias("rows"))
-    joined = pts.agg(F.lit(2).alias("step_no"), F.count(F.lit(1)).alias("rows"))
-    counts = rejected.unionByName(joined).unionByName(per_step)
-    steps = spark.createDataFrame(
-        [
-            (1, "rejected_documents"),
-            (2, "joined"),
-            (3, "not_completed_day"),
-            (4, "missing_value"),
-            (5, "invalid"),
-            (6, "duplicate"),
-            (7, "output"),
-        ],
-        "step_no int, step string",
-    )
-    return (
-        steps.join(F.broadcast(counts), "step_no", "left")
-        .select("step", "step_no", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        .orderBy("step_no")
+    """Documents rejected, joined rows, and rows removed at each later step.
+
+    Valid rows beyond one a pair and day are duplicates, so counts a day give
+    every step.
+    """
+    done = F.coalesce(F.col("date") < as_of_date(as_of), F.lit(False))
+    present, valid = _values_present(), _valid_row()
+    days = _typed_points(payloads).groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(~done).alias("_not_done"),
+        F.count_if(done & ~present).alias("_missing"),
+        F.count_if(done & present & ~valid).alias("_invalid"),
+        F.count_if(done & present & valid).alias("_valid"),
     )
+    kept = F.count_if(F.col("_valid") > 0)
+    rejected = rule_table(market_documents(payloads), [
+        ("rejected_documents", F.count_if(F.col("reason").isNotNull())),
+    ], "step", "step_no", "rows")
+    return rejected.unionByName(rule_table(days, [
+        ("joined", F.sum("_rows")),
+        ("not_completed_day", F.sum("_not_done")),
+        ("missing_value", F.sum("_missing")),
+        ("invalid", F.sum("_invalid")),
+        ("duplicate", F.sum("_valid") - kept),
+        ("output", kept),
+    ], "step", "step_no", "rows", first_no=2))
 
 
 def market_features(market: DataFrame, *, trim: bool = True) -> DataFrame:
@@ -265,15 +261,6 @@ def unmatched_points(payloads: DataFrame) -> DataFrame:
     )
 
 
-def clean_market_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    ensure_utc(spark)
-    return clean_market_chart(read_table(spark, data_dir, "market_payloads"), as_of)
-
-
-def market_features_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return market_features(clean_market_table(spark, data_dir, as_of))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of decoding, cleaning and features, over the raw
 # table registered as a view under its own name.

@@ -1,8 +1,7 @@
 """Cross-feed reports and joined daily tables.
 
-Daily tables (sentiment, macro) hold one row per calendar day; they are joined
-to larger tables with a size-checked broadcast.  Per-pair daily tables
-(market features) are joined by key with a shuffle.
+Joins leave the choice of strategy to adaptive execution: tables with one row
+per calendar day (sentiment, macro) turn out small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedupe import duplicate_count
-from tickframe.operators.joins import bounded_broadcast
 from tickframe.plans import candles as C
 from tickframe.plans import macro as MA
 from tickframe.plans import market as M
@@ -109,7 +107,7 @@ def feed_coverage_summary(feeds: Feeds) -> DataFrame:
 
 def macro_for_candle_dates(daily_candles: DataFrame, macro: DataFrame) -> DataFrame:
     """Each daily candle with the macro row of its UTC date (nulls when none)."""
-    m = bounded_broadcast(macro.select("date", *[c for c in MACRO_COLUMNS if c in macro.columns]))
+    m = macro.select("date", *[c for c in MACRO_COLUMNS if c in macro.columns])
     out = daily_candles.select("symbol", "date", "close").join(m, "date", "left")
     return out.select("symbol", "date", "close", *[
         (F.col(c) if c in macro.columns else F.lit(None).cast("double")).alias(c) for c in MACRO_COLUMNS
@@ -142,8 +140,8 @@ def daily_feature_panel(feeds: Feeds) -> DataFrame:
     mc = feeds.macro().select("date", "us_10y_treasury_rate", "vix_close")
     return (
         cf.join(mf, ["symbol", "date"], "left")
-        .join(bounded_broadcast(sf), "date", "left")
-        .join(bounded_broadcast(mc), "date", "left")
+        .join(sf, "date", "left")
+        .join(mc, "date", "left")
         .select(
             "symbol", "date", "close", "return_1d", "volatility_24d", "ema_24d", "target_return_next_1d",
             "market_cap_change_1d", "volume_to_market_cap", "fear_greed_value", "fear_greed_sma_7",
@@ -174,10 +172,6 @@ def sentiment_band_returns(feeds: Feeds) -> DataFrame:
     )
 
 
-def grid_check_table(feeds: Feeds) -> DataFrame:
-    return S.grid_gaps(S.candle_grid(feeds.candles()))
-
-
 def _adjacent_out_of_order(df: DataFrame, part: str, idx: str) -> DataFrame:
     """Rows whose (symbol, date) is below the previous row's within ``part``."""
     from pyspark.sql import Window

@@ -1,7 +1,7 @@
 """Fear-and-greed jobs: clean daily scores, daily features, and the tracked-pair grid.
 
 The index is one market-wide daily series, so its windows run over one row per
-calendar day; the series is computed once and then broadcast onto the
+calendar day; the series is computed once and then joined to the
 (symbol, date) grid of the tracked pairs' daily candles.
 """
 
@@ -10,18 +10,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.arithmetic import finite_or_null, non_finite
 from tickframe.functions.parsing import strip_text
 from tickframe.operators.calendar import densify_calendar, full_window
 from tickframe.operators.dedupe import keep_last
-from tickframe.operators.joins import bounded_broadcast
 from tickframe.operators.quality import require_clean, rule_table
-from tickframe.session import ensure_utc
+from tickframe.session import shared_dir
 from tickframe.sources.payloads import decode_sentiment_index
-from tickframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -172,13 +170,16 @@ def sentiment_series_features(clean: DataFrame, *, check: bool = True) -> DataFr
 # ---------------------------------------------------------------- grid of tracked pairs
 
 
+def daily_bar_keys(clean_candles: DataFrame, symbols: Sequence[str] = TRACKED_SYMBOLS,
+                   interval: str = "1d") -> DataFrame:
+    """(symbol, UTC date of open_time) of every clean candle of the given pairs, repeats included."""
+    wanted = clean_candles.filter(F.col("symbol").isin(*symbols) & (F.col("interval") == interval))
+    return wanted.select("symbol", F.to_date("open_time").alias("date"))
+
+
 def candle_grid(clean_candles: DataFrame, symbols: Sequence[str] = TRACKED_SYMBOLS, interval: str = "1d") -> DataFrame:
     """Distinct (symbol, UTC date of open_time) of clean candles of the given pairs."""
-    return (
-        clean_candles.filter(F.col("symbol").isin(*symbols) & (F.col("interval") == interval))
-        .select("symbol", F.to_date("open_time").alias("date"))
-        .distinct()
-    )
+    return daily_bar_keys(clean_candles, symbols, interval).distinct()
 
 
 def grid_gaps(grid: DataFrame, symbols: Sequence[str] = TRACKED_SYMBOLS) -> DataFrame:
@@ -220,8 +221,8 @@ def date_coverage_diff(grid: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def attach_to_grid(grid: DataFrame, series: DataFrame) -> DataFrame:
-    """Left join of daily features onto the grid; the daily side is size-checked for broadcast."""
-    return grid.join(bounded_broadcast(series), "date", "left").select(*GRID_FEATURE_COLUMNS)
+    """Left join of daily features onto the grid."""
+    return grid.join(series, "date", "left").select(*GRID_FEATURE_COLUMNS)
 
 
 def sentiment_grid_features(
@@ -233,9 +234,13 @@ def sentiment_grid_features(
     check: bool = True,
 ) -> DataFrame:
     """Sentiment features of every (symbol, date) of the tracked pairs' daily candles."""
-    grid = candle_grid(clean_candles, symbols, interval)
+    keys = daily_bar_keys(clean_candles, symbols, interval)
     if check:
-        check_grid(grid, symbols)
+        # Checked several times, then joined: a few rows a day, stored once.
+        shared_dir(keys.sparkSession)
+        keys = keys.checkpoint()
+        check_grid(keys, symbols)
+    grid = keys.distinct()
     series = sentiment_series_features(clean_index, check=check)
     if check:
         diff = date_coverage_diff(grid, clean_index).groupBy("side").count().collect()
@@ -244,15 +249,6 @@ def sentiment_grid_features(
     return attach_to_grid(grid, series)
 
 
-def clean_sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    return clean_sentiment(read_table(spark, data_dir, "sentiment_payloads"))
-
-
-def sentiment_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_series_features(clean_sentiment_table(spark, data_dir))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of the decoding, cleaning and daily features, over
 # the raw table registered as a view under its own name.

@@ -32,15 +32,8 @@ SENTIMENT_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField(
             "data",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("value", T.StringType()),
-                        T.StructField("value_classification", T.StringType()),
-                        T.StructField("timestamp", T.StringType()),
-                    ]
-                )
-            ),
+            # Records stay text here, so that one odd record leaves the others whole.
+            T.ArrayType(T.StringType()),
         ),
     ]
 )
@@ -202,10 +195,14 @@ def sentiment_documents(payloads: DataFrame) -> DataFrame:
     )
 
 
+SENTIMENT_RECORD = "value string, value_classification string, timestamp string"
+
+
 def decode_sentiment_index(payloads: DataFrame) -> DataFrame:
     """Every record of every valid sentiment document as one typed row."""
     docs = sentiment_documents(payloads).filter(F.col("reason").isNull())
-    recs = docs.select("payload_id", F.posexplode("records").alias("pos", "r"))
+    recs = docs.select("payload_id", F.posexplode("records").alias("pos", "text"))
+    recs = recs.withColumn("r", F.from_json("text", SENTIMENT_RECORD, _OPTIONS))
     return recs.select(
         "payload_id",
         F.col("pos").cast("int"),

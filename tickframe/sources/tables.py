@@ -66,6 +66,27 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("tracked", _B),
         ]
     ),
+    "trade_rows": T.StructType(
+        [
+            T.StructField("line_id", _L),
+            T.StructField("feed_file", _S),
+            T.StructField("fetched_at", _TS),
+            T.StructField("symbol", _S),
+            T.StructField("trade_id", _L),
+            T.StructField("trade_time", _L),
+            T.StructField("price", _S),
+            T.StructField("quantity", _S),
+            T.StructField("buyer_is_maker", _B),
+        ]
+    ),
+    "macro_releases": T.StructType(
+        [
+            T.StructField("release_id", _L),
+            T.StructField("series_id", _S),
+            T.StructField("observation_date", _S),
+            T.StructField("released_at", _TS),
+        ]
+    ),
 }
 
 
@@ -86,8 +107,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    ``partitions`` deals the rows over that many tasks before they are parsed,
+    which helps with a table stored as a few large row groups.
+    """
     ensure_utc(spark)
     path = table_path(data_dir, name)
     try:
@@ -98,20 +123,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
     schema = SCHEMAS.get(name)
     df = conform(df, schema, name) if schema is not None else df
-    return spread_small_scan(df)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by one task, which would
-    then parse every line alone.  When the scan has fewer partitions than
-    the default parallelism, rows are dealt round-robin over that many
-    partitions before parsing.  A large table has far more splits than cores
-    and is left as it is, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df

@@ -1,76 +1,60 @@
 """Drop repeated raw candle lines from a stream within an event-time horizon.
 
-Two lines repeat when their thirteen text columns match (nulls equal).  State
-per distinct line text is kept until the watermark on ``fetched_at`` passes
-the horizon, so state stays bounded.  Within one micro-batch all copies of a
-line meet in the same group, and the least ``line_id`` is emitted.
+Two lines repeat when their thirteen text columns match (nulls equal).  Each
+micro-batch is reduced to its distinct lines, and those that an earlier batch
+stored within the horizon are left out.  A stored batch is replaced when it is
+replayed after a restart, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from tickframe.session import new_work_path
 from tickframe.sources.tables import KLINE_TEXT_COLUMNS
-from tickframe.streaming.common import raw_file_schema, read_stream, run_to_end, table_glob
+from tickframe.streaming.common import (
+    BATCH,
+    append_batch,
+    foreach_batch_to,
+    raw_file_schema,
+    read_changelog,
+    read_stream,
+    run_to_end,
+    table_glob,
+)
 
 OUTPUT_COLUMNS = ["line_id", "symbol", "interval", "open_time", "close", "volume"]
-_NULL = "\u0000null"
-
-
-def _first_of_group(horizon_ms: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        pdf = pd.concat(frames) if frames else pd.DataFrame()
-        if pdf.empty:
-            return
-        latest = int(pdf["_fetched_ms"].max())
-        if state.exists:
-            seen = int(state.get[0])
-            state.update((max(seen, latest),))
-        else:
-            state.update((latest,))
-            first = pdf.sort_values("line_id").iloc[[0]]
-            yield first[OUTPUT_COLUMNS]
-        state.setTimeoutTimestamp(max(int(state.get[0]) + horizon_ms, state.getCurrentWatermarkMs() + 1))
+STORED = T.StructType(
+    [T.StructField(c, T.StringType()) for c in KLINE_TEXT_COLUMNS]
+    + [T.StructField("line_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+)
 
-    return fn
 
-
-def dedupe_lines(stream: DataFrame, horizon: str = "1 day", horizon_ms: int = 86_400_000) -> DataFrame:
-    """First line (least line id) of each distinct line text, within the horizon."""
-    keyed = stream.withWatermark("fetched_at", horizon).select(
-        *[F.coalesce(F.col(c), F.lit(_NULL)).alias(f"_k_{c}") for c in KLINE_TEXT_COLUMNS],
-        "line_id",
-        *[c for c in OUTPUT_COLUMNS if c != "line_id"],
-        F.unix_millis(F.col("fetched_at")).alias("_fetched_ms"),
-        "fetched_at",
-    )
-    return keyed.groupBy(*[f"_k_{c}" for c in KLINE_TEXT_COLUMNS]).applyInPandasWithState(
-        _first_of_group(horizon_ms),
-        outputStructType="line_id long, symbol string, interval string, open_time string, close string, volume string",
-        stateStructType="last_fetched_ms long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+def store_new_lines(batch: DataFrame, batch_id: int, path: str, horizon: str = "1 day") -> None:
+    """Store the lines of a batch whose text no earlier batch stored within ``horizon``."""
+    lines = batch.groupBy(*KLINE_TEXT_COLUMNS).agg(
+        F.min("line_id").alias("line_id"), F.max("fetched_at").cast("timestamp").alias("fetched_at")
     )
+    oldest = batch.agg(F.min("fetched_at").cast("timestamp")).first()[0]
+    if oldest is None:
+        return
+    since = F.lit(oldest) - F.expr(f"interval {horizon}")
+    seen = read_changelog(batch.sparkSession, path, STORED)
+    seen = seen.filter((F.col(BATCH) < batch_id) & (F.col("fetched_at") >= since)).alias("seen")
+    same = F.abs(F.unix_micros("new.fetched_at") - F.unix_micros("seen.fetched_at")) <= F.unix_micros(
+        F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {horizon}"))
+    for c in KLINE_TEXT_COLUMNS:
+        same &= F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}"))
+    append_batch(lines.alias("new").join(seen, same, "left_anti"), path, batch_id)
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str, horizon: str = "1 day") -> DataFrame:
-    """Deduplicated line stream over the whole table; returns the emitted lines."""
+    """Deduplicated line stream over the whole table; returns the stored lines."""
     work = new_work_path(spark, "stream-dedupe")
-    schema = raw_file_schema(spark, data_dir, "kline_rows")
-    src = read_stream(spark, table_glob(data_dir, "kline_rows"), schema).withColumn(
-        "fetched_at", F.col("fetched_at").cast("timestamp")
-    )
-    out = dedupe_lines(src, horizon)
     sink = f"{work}/lines"
-    run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", sink), f"{work}/_checkpoint")
-    return spark.read.schema(out.schema).parquet(sink)
+    src = read_stream(spark, table_glob(data_dir, "kline_rows"), raw_file_schema(spark, data_dir, "kline_rows"))
+    store = foreach_batch_to(lambda batch, batch_id: store_new_lines(batch, batch_id, sink, horizon))
+    run_to_end(src.writeStream.foreachBatch(store), f"{work}/_checkpoint")
+    return read_changelog(spark, sink, STORED).select(*OUTPUT_COLUMNS)
