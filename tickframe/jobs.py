@@ -7,6 +7,7 @@ output, and check it before it is published.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tickframe.plans import trades as TR
 from tickframe.session import ensure_utc, new_work_path, shared_dir
 from tickframe.sources import payloads as P
 from tickframe.sources import sinks
+from tickframe.sources.responses import land_responses
 from tickframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -212,8 +214,8 @@ def sentiment_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_grid_features(spark: SparkSession, data_dir: str, symbols=S.TRACKED_SYMBOLS,
-                            interval: str = "1d") -> DataFrame:
-    return S.sentiment_grid_features(clean_candles(spark, data_dir), clean_sentiment(spark, data_dir),
+                            interval: str = "1d", as_of=None) -> DataFrame:
+    return S.sentiment_grid_features(clean_candles(spark, data_dir, as_of), clean_sentiment(spark, data_dir),
                                      symbols, interval)
 
 
@@ -441,10 +443,10 @@ def write_macro_by_release(spark: SparkSession, data_dir: str, out: str | None =
     return _save_csv(table.orderBy("date"), out, "macro-by-release")
 
 
-def write_sentiment_grid(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def write_sentiment_grid(spark: SparkSession, data_dir: str, out: str | None = None, as_of=None) -> DataFrame:
     """Save the sentiment grid, sorted, after checking its keys against the candle grid."""
-    table = _checked(sentiment_grid_features(spark, data_dir), "sentiment grid")
-    grid = S.candle_grid(clean_candles(spark, data_dir))
+    table = _checked(sentiment_grid_features(spark, data_dir, as_of=as_of), "sentiment grid")
+    grid = S.candle_grid(clean_candles(spark, data_dir, as_of))
     keys = table.select("symbol", "date")
     if keys.exceptAll(grid).count() or grid.exceptAll(keys).count():
         raise ValueError("sentiment grid keys differ from the candle grid")
@@ -462,3 +464,55 @@ def write_market_envelopes(spark: SparkSession, data_dir: str, out: str | None =
     envelopes = market_payload_envelope(spark, data_dir).checkpoint()
     sinks.write_text_lines(envelopes, "payload", out or new_work_path(spark, "market-envelopes"))
     return envelopes
+
+
+# ------------------------------------------------------------------ all feeds at once
+
+
+REFRESH_SUMMARY = "table_name string, status string, rows long, first_date date, last_date date, symbols long"
+
+
+def refresh_feature_tables(spark: SparkSession, responses: str, out: str, as_of=None) -> DataFrame:
+    """Build and save every clean and feature table from a folder of response files.
+
+    Tables go to ``out/<table>`` and rejected documents to ``out/rejected/<table>``.
+    A table that fails its checks, or is built from one that did, keeps its
+    earlier saved version and does not stop the others.  Returns one summary
+    row a table, counted from the saved tables.
+    """
+    ensure_utc(spark)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    data_dir = new_work_path(spark, "responses")
+    land_responses(spark, responses, data_dir)
+
+    def rejected(name: str) -> dict[str, str]:
+        return {"quarantine": f"{out}/rejected/{name}"}
+
+    # Table, the job that saves it, its other arguments, and the tables it is built from.
+    steps = [
+        ("clean_candles", write_clean_candles, {"as_of": as_of}, []),
+        ("candle_features", write_candle_features, {"as_of": as_of}, ["clean_candles"]),
+        ("clean_market_chart", write_clean_market, {"as_of": as_of, **rejected("clean_market_chart")}, []),
+        ("market_features", write_market_features, {"as_of": as_of}, ["clean_market_chart"]),
+        ("clean_sentiment", write_clean_sentiment, rejected("clean_sentiment"), []),
+        ("sentiment_grid_features", write_sentiment_grid, {"as_of": as_of}, ["clean_candles", "clean_sentiment"]),
+        ("clean_macro", write_clean_macro, {"as_of": as_of, **rejected("clean_macro")}, []),
+    ]
+    rows, failed = [], set()
+    for name, write, options, sources in steps:
+        try:
+            if failed.intersection(sources):
+                raise RuntimeError("a table it is built from failed")
+            rows.append((name, "saved", *_summary(write(spark, data_dir, f"{out}/{name}", **options))))
+        except (ValueError, RuntimeError) as problem:
+            log.warning("%s keeps its earlier version: %s", name, problem)
+            failed.add(name)
+            rows.append((name, "failed", None, None, None, None))
+    return spark.createDataFrame(rows, REFRESH_SUMMARY)
+
+
+def _summary(table: DataFrame) -> tuple:
+    """Rows, first and last UTC date, and distinct symbols of a saved table."""
+    date = F.to_date("open_time" if "open_time" in table.columns else "date")
+    symbols = F.count_distinct("symbol") if "symbol" in table.columns else F.lit(None)
+    return tuple(table.agg(F.count(F.lit(1)), F.min(date), F.max(date), symbols).first())

@@ -25,6 +25,7 @@ from tickframe.plans import candles as C
 from tickframe.session import new_work_path
 from tickframe.streaming.common import (
     BATCH,
+    NO_CUTOFF,
     append_batch,
     foreach_batch_to,
     raw_file_schema,
@@ -65,7 +66,7 @@ def latest_close_table(spark: SparkSession, latest_path: str) -> DataFrame:
     return keep_last(log, C.SERIES_KEYS, [BATCH]).filter(F.col("last_open_time").isNotNull()).drop(BATCH)
 
 
-def merge_lines(batch: DataFrame, batch_id: int, bars_path: str, latest_path: str | None = None, as_of=None) -> None:
+def merge_lines(batch: DataFrame, batch_id: int, bars_path: str, latest_path: str | None = None, as_of=NO_CUTOFF) -> None:
     """Merge one micro-batch of raw lines into the bar changelog (and latest closes)."""
     spark = batch.sparkSession
     lines = C.parse_kline_lines(batch).filter(C.closed_filter(as_of)).filter(C.complete_filter())
@@ -87,7 +88,7 @@ def merge_lines(batch: DataFrame, batch_id: int, bars_path: str, latest_path: st
     append_batch(upd, latest_path, batch_id)
 
 
-def start_clean_candles(spark: SparkSession, source: DataFrame, work: str, as_of=None, with_latest: bool = True):
+def start_clean_candles(spark: SparkSession, source: DataFrame, work: str, as_of=NO_CUTOFF, with_latest: bool = True):
     """Run the cleaning stream from ``source`` (raw lines) into tables under ``work``."""
     bars, latest = f"{work}/bars", f"{work}/latest_close"
     handler = foreach_batch_to(
@@ -97,7 +98,7 @@ def start_clean_candles(spark: SparkSession, source: DataFrame, work: str, as_of
     return bars, latest
 
 
-def stream_clean_candles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def stream_clean_candles(spark: SparkSession, data_dir: str, as_of=NO_CUTOFF) -> DataFrame:
     """Stream raw lines into the clean candle table; returns the table after all input."""
     work = new_work_path(spark, "stream-clean-candles")
     src = read_stream(spark, table_glob(data_dir, "kline_rows"), raw_file_schema(spark, data_dir, "kline_rows"))
@@ -105,7 +106,7 @@ def stream_clean_candles(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return clean_table(spark, bars).select(*C.CANDLE_COLUMNS)
 
 
-def stream_latest_close(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def stream_latest_close(spark: SparkSession, data_dir: str, as_of=NO_CUTOFF) -> DataFrame:
     """Latest clean close per series, maintained as lines stream in."""
     work = new_work_path(spark, "stream-latest-close")
     src = read_stream(spark, table_glob(data_dir, "kline_rows"), raw_file_schema(spark, data_dir, "kline_rows"))

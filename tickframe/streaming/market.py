@@ -18,6 +18,7 @@ from tickframe.plans import market as M
 from tickframe.session import new_work_path
 from tickframe.sources.payloads import market_documents
 from tickframe.streaming.common import (
+    NO_CUTOFF,
     append_batch,
     foreach_batch_to,
     raw_file_schema,
@@ -41,7 +42,7 @@ ROW_SCHEMA = T.StructType(
 )
 
 
-def merge_documents(batch: DataFrame, batch_id: int, work: str, as_of=None) -> None:
+def merge_documents(batch: DataFrame, batch_id: int, work: str, as_of=NO_CUTOFF) -> None:
     rejected = market_documents(batch).filter(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "reason")
     append_batch(rejected, f"{work}/quarantine", batch_id)
     rows = M.validated_market_rows(batch, as_of)
@@ -53,7 +54,7 @@ def clean_market_from_log(spark: SparkSession, work: str) -> DataFrame:
     return read_latest(spark, f"{work}/market", ROW_SCHEMA, ["symbol", "date"], M.ORDER).select(*M.MARKET_COLUMNS)
 
 
-def stream_market_points(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def stream_market_points(spark: SparkSession, data_dir: str, as_of=NO_CUTOFF) -> DataFrame:
     """Stream market documents into the clean daily table; returns it after all input."""
     work = new_work_path(spark, "stream-market")
     src = read_stream(spark, table_glob(data_dir, "market_payloads"), raw_file_schema(spark, data_dir, "market_payloads"))
