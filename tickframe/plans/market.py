@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.arithmetic import finite_or_null, safe_div
-from tickframe.functions.parsing import blank_to_null, clean_symbol, strip_text
+from tickframe.functions.parsing import clean_symbol, strip_text
 from tickframe.operators.dedupe import keep_last
 from tickframe.operators.quality import rule_table
 from tickframe.sources.payloads import MARKET_METRICS, decode_market_chart, market_documents

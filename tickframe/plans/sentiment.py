@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.arithmetic import finite_or_null, non_finite
+from tickframe.functions.arithmetic import non_finite
 from tickframe.functions.parsing import strip_text
 from tickframe.operators.calendar import densify_calendar, full_window
 from tickframe.operators.dedupe import keep_last
