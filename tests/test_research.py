@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from tickframe.plans.macro import macro_by_release, with_release_day
-from tickframe.plans.model import walk_forward_split
+from tickframe.plans.model import walk_forward_report, walk_forward_split
 from tickframe.plans.research import RANKED, feature_rank_ic, trend_backtest
 
 DAY = dt.datetime(2025, 1, 1)
@@ -80,6 +80,25 @@ def test_folds_learn_only_from_the_past(spark):
     assert walk_forward_split(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_walk_forward_scores(spark):
+    """A feature that tells the label is learned; a fold that saw one label guesses it."""
+    schema = ("symbol string, interval string, open_time timestamp, label_time timestamp, "
+              "signal double, target_return_next_1d double")
+    rows = []
+    for d in range(61):
+        up = d < 10 or d % 3 == 0
+        rows.append(("S", "1d", DAY + dt.timedelta(days=d), DAY + dt.timedelta(days=d + 1), 5.0 if up else -5.0,
+                     0.1 if up else -0.1))
+    got = walk_forward_report(spark.createDataFrame(rows, schema)).orderBy("fold").collect()
+    assert [(r.fold, r.train_rows, r.test_rows) for r in got] == [(k, 10 * k, 10 + (k == 5)) for k in range(1, 6)]
+    assert all(r.train_end <= r.test_start for r in got)
+    # Days 10 to 19 hold three rises (12, 15 and 18); the first fold has seen rises only.
+    assert tuple(got[0])[5:] == pytest.approx((0.3, 0.3, 1.0, 6 / 13, 0.3))
+    assert all(tuple(r)[5:9] == (1.0, 1.0, 1.0, 1.0) for r in got[1:])
+    empty = walk_forward_report(spark.createDataFrame([], schema)).collect()
+    assert len(empty) == 5 and all(r.train_rows == 0 and r.accuracy is None for r in empty)
+
+
 def test_figures_appear_when_released(spark):
     day = lambda d: dt.date(2025, 1, d)
     seen = spark.createDataFrame([

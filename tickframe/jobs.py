@@ -23,6 +23,7 @@ from tickframe.plans import model as ML
 from tickframe.plans import reports as R
 from tickframe.plans import research as RE
 from tickframe.plans import sentiment as S
+from tickframe.plans import timed as TI
 from tickframe.plans import trades as TR
 from tickframe.session import ensure_utc, new_work_path, shared_dir
 from tickframe.sources import payloads as P
@@ -343,11 +344,20 @@ def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     return RE.feature_rank_ic(_daily_features(spark, data_dir))
 
 
-def walk_forward_split(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+def _timed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feature rows with the time at which their label was known."""
     frame = C.feature_frame(clean_candles(spark, data_dir))
     features = C.finite_features(frame, ["label_time"]).dropna(subset=C.FEATURE_COLUMNS)
     shared_dir(spark)
-    return ML.walk_forward_split(features.checkpoint(), folds)
+    return features.checkpoint()
+
+
+def walk_forward_split(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    return ML.walk_forward_split(_timed_features(spark, data_dir), folds)
+
+
+def walk_forward_baseline(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    return ML.walk_forward_report(_timed_features(spark, data_dir), folds)
 
 
 # ------------------------------------------------------------------ writers
@@ -404,6 +414,13 @@ def write_candle_features(spark: SparkSession, data_dir: str, out: str | None =
     return _save(features, out, "candle-features")
 
 
+def write_candle_features_by_time(spark: SparkSession, data_dir: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Save candle features whose look-backs count elapsed time."""
+    shared_dir(spark)
+    features = TI.candle_features_by_time(clean_candles(spark, data_dir, as_of).checkpoint())
+    return _save(_checked(features, "candle features by time"), out, "candle-features-by-time")
+
+
 def write_clean_market(spark: SparkSession, data_dir: str, out: str | None = None, quarantine: str | None = None,
                        as_of=None) -> DataFrame:
     raw = _raw(spark, data_dir, "market_payloads")

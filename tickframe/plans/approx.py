@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.session import shared_dir
+
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 # Sketch accuracy: rank error at most n / accuracy, i.e. 0.01% of a series.
 ACCURACY = 10_000
@@ -36,10 +38,12 @@ def active_pairs_per_day(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 def heavy_pairs(clean: DataFrame, share: float = 0.02) -> DataFrame:
     """Pairs holding at least ``share`` of all quote volume.
 
-    Per-pair sums are a partial hash aggregate; the total is a single scalar.
+    Per-pair sums are a partial hash aggregate.  They are stored, one row a
+    pair, and give the total as well, so the candles are read once.
     """
-    per = clean.groupBy("symbol").agg(F.sum("quote_asset_volume").alias("quote_volume"))
-    total = clean.agg(F.sum("quote_asset_volume")).first()[0] or 0.0
+    shared_dir(clean.sparkSession)
+    per = clean.groupBy("symbol").agg(F.sum("quote_asset_volume").alias("quote_volume")).checkpoint()
+    total = per.agg(F.sum("quote_volume")).first()[0] or 0.0
     return per.filter(F.col("quote_volume") >= F.lit(float(share) * float(total)))
 
 

@@ -187,6 +187,22 @@ def _pct(c: Column, prev: Column) -> Column:
     return safe_div(c, prev) - F.lit(1.0)
 
 
+def change_features() -> list[Column]:
+    """Candle shape, and changes against the earlier and next bars already beside each row."""
+    o, h, lo, close = (F.col(c) for c in PRICE_COLUMNS)
+    return [_pct(close, F.col(f"_lag_{n}")).alias(f"return_{n}d") for n in RETURN_PERIODS] + [
+        safe_div(h - lo, close).alias("high_low_range"),
+        safe_div(close - o, o).alias("open_close_range"),
+        safe_div(F.abs(close - o), o).alias("body_size"),
+        safe_div(h - F.greatest(o, close), o).alias("upper_wick"),
+        safe_div(F.least(o, close) - lo, o).alias("lower_wick"),
+        _pct(F.col("volume"), F.col("_prev_volume")).alias("volume_change_1d"),
+        _pct(F.col("quote_asset_volume"), F.col("_prev_quote")).alias("quote_volume_change_1d"),
+        _pct(F.col("number_of_trades"), F.col("_prev_trades")).alias("trade_count_change_1d"),
+        _pct(F.col("target_close_next_1d"), close).alias("target_return_next_1d"),
+    ]
+
+
 def feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
     """Untrimmed features for every clean row, and ``label_time``, when its targets are known.
 
@@ -214,26 +230,14 @@ def feature_frame(clean: DataFrame, with_flags: bool = False) -> DataFrame:
     ratio = safe_div(F.col("close"), F.col("_prev_close"))
     stage1 = stage1.withColumn("log_return_1d", F.when(ratio > 0, F.log(ratio)))
 
-    cols: list[Column] = [F.col(c) for c in stage1.columns]
-    for n in RETURN_PERIODS:
-        cols.append(_pct(close, F.col(f"_lag_{n}")).alias(f"return_{n}d"))
+    cols: list[Column] = [F.col(c) for c in stage1.columns] + change_features()
     for n in VOLATILITY_WINDOWS:
         cols.append(_full(F.stddev_samp, "log_return_1d", n, w).alias(f"volatility_{n}d"))
     for n in SMA_WINDOWS:
         cols.append(_full(F.avg, "close", n, w).alias(f"sma_{n}d"))
-    o, h, lo = F.col("open"), F.col("high"), F.col("low")
     cols += [
-        safe_div(h - lo, close).alias("high_low_range"),
-        safe_div(close - o, o).alias("open_close_range"),
-        safe_div(F.abs(close - o), o).alias("body_size"),
-        safe_div(h - F.greatest(o, close), o).alias("upper_wick"),
-        safe_div(F.least(o, close) - lo, o).alias("lower_wick"),
-        _pct(volume, F.col("_prev_volume")).alias("volume_change_1d"),
         _full(F.avg, "volume", VOLUME_WINDOW, w).alias("volume_sma_24d"),
         _full(F.stddev_samp, "volume", VOLUME_WINDOW, w).alias("_volume_std_24d"),
-        _pct(F.col("quote_asset_volume"), F.col("_prev_quote")).alias("quote_volume_change_1d"),
-        _pct(F.col("number_of_trades"), F.col("_prev_trades")).alias("trade_count_change_1d"),
-        _pct(F.col("target_close_next_1d"), close).alias("target_return_next_1d"),
     ]
     if with_flags:
         cols += _non_finite_flags(w)

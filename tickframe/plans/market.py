@@ -10,6 +10,7 @@ position, then list position), so the later of two keys naming one pair wins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,12 +169,17 @@ def market_cleaning_audit(payloads: DataFrame, as_of=None) -> DataFrame:
     ], "step", "step_no", "rows", first_no=2))
 
 
-def market_features(market: DataFrame, *, trim: bool = True) -> DataFrame:
+def market_features(market: DataFrame, *, trim: bool = True, order: Sequence[str] = ()) -> DataFrame:
     """Daily market-cap and volume changes, turnover and implied supply per pair.
 
     A pair's daily series holds one row per day, so the per-symbol window is
-    bounded by the calendar.
+    bounded by the calendar.  The clean market table has one row per pair and
+    day; for a table that may repeat them, ``order`` names the columns that
+    spell its input order, and the last complete row of each day counts.
     """
+    if order:
+        typed = market.withColumns({"symbol": clean_symbol("symbol"), "date": F.col("date").cast("date")})
+        market = keep_last(typed.dropna(subset=MARKET_COLUMNS), ["symbol", "date"], order)
     m = market.select(
         clean_symbol("symbol").alias("symbol"),
         strip_text("coingecko_id").alias("coingecko_id"),
