@@ -53,3 +53,18 @@ def test_bars_that_close_after_the_first_run_are_kept(spark):
     columns = ["symbol", "interval", "open_time", "close"]
     got, expected = (sorted(map(tuple, read_features(spark, s).select(*columns).collect())) for s in (store, whole))
     assert got and got == expected
+
+
+def test_untouched_series_stay_as_they_were(spark):
+    raw = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "kline_rows").where("interval = '1d'")
+    pair = F.upper(F.trim("symbol"))
+    store, whole = _folder(), _folder()
+    late = dt.datetime(2027, 6, 1)
+    update_features(spark, raw.where((pair != "BTCUSDT") | (F.col("line_id") % 2 == 0)), store, late)
+    update_features(spark, raw.where((pair == "BTCUSDT") & (F.col("line_id") % 2 == 1)), store, late)
+    update_features(spark, raw, whole, late)
+    written = spark.read.parquet(f"{store}/features").where("v = 1").select("symbol").distinct().collect()
+    assert [r.symbol for r in written] == ["BTCUSDT"]
+    got, expected = (sorted(map(tuple, read_features(spark, s).select("symbol", "open_time", "close", "sma_12d").collect()))
+                     for s in (store, whole))
+    assert len({r[0] for r in got}) > 1 and got == expected

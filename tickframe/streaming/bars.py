@@ -80,6 +80,9 @@ def run_minute_bars(spark: SparkSession, source: str, work: str, watermark: str
 def run_capture_sessions(spark: SparkSession, source: str, work: str, gap_seconds: int = 60,
                          watermark: str = "10 minutes") -> DataFrame:
     schema = clean_bar_schema()
+    # Bars of a session merge within each task before the shuffle, so the hot
+    # pair sends a few sessions to its one task instead of every bar.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     out = capture_sessions(read_stream(spark, source, schema), gap_seconds, watermark)
     return run_append(spark, out, f"{work}/sessions", f"{work}/_checkpoint")
 

@@ -29,7 +29,7 @@ from tickframe.streaming.common import (
     append_batch,
     foreach_batch_to,
     raw_file_schema,
-    read_latest,
+    read_changelog,
     read_stream,
     run_to_end,
     table_glob,
@@ -52,16 +52,19 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def clean_table(spark: SparkSession, bars_path: str) -> DataFrame:
-    """Clean candles (with line_id) from the bar changelog: latest line per key, valid only."""
-    latest = read_latest(spark, bars_path, BAR_SCHEMA, C.BAR_KEYS, ["line_id"])
-    return latest.filter(C.valid_candle())
+def clean_table(spark: SparkSession, bars_path: str, series: DataFrame | None = None) -> DataFrame:
+    """Clean candles (with line_id) from the bar changelog: latest line per key, valid only.
+
+    With ``series`` only those series are taken, before anything is shuffled.
+    """
+    log = read_changelog(spark, bars_path, BAR_SCHEMA)
+    if series is not None:
+        log = log.join(series, C.SERIES_KEYS, "left_semi")
+    return keep_last(log, C.BAR_KEYS, "line_id").drop(BATCH).filter(C.valid_candle())
 
 
 def latest_close_table(spark: SparkSession, latest_path: str) -> DataFrame:
     """Latest clean bar per series: the most recent batch's row for each series."""
-    from tickframe.streaming.common import read_changelog
-
     log = read_changelog(spark, latest_path, LATEST_SCHEMA)
     return keep_last(log, C.SERIES_KEYS, [BATCH]).filter(F.col("last_open_time").isNotNull()).drop(BATCH)
 
@@ -74,8 +77,9 @@ def merge_lines(batch: DataFrame, batch_id: int, bars_path: str, latest_path: st
     append_batch(winners, bars_path, batch_id)
     if latest_path is None:
         return
-    touched = winners.select(*C.SERIES_KEYS).distinct()
-    clean = clean_table(spark, bars_path).join(touched, C.SERIES_KEYS, "left_semi")
+    written = read_changelog(spark, bars_path, BAR_SCHEMA).filter(F.col(BATCH) == batch_id)
+    touched = written.select(*C.SERIES_KEYS).distinct()
+    clean = clean_table(spark, bars_path, touched)
     last = clean.groupBy(*C.SERIES_KEYS).agg(
         F.max_by(F.struct("open_time", "close", "line_id"), "open_time").alias("_l")
     )
@@ -143,6 +147,4 @@ def stream_late_lines(spark: SparkSession, data_dir: str, late_after: int = 8640
         [T.StructField("symbol", _S), T.StructField("interval", _S), T.StructField("lines", _L),
          T.StructField("late_lines", _L), T.StructField("max_delay_seconds", _L)]
     )
-    from tickframe.streaming.common import read_changelog
-
     return keep_last(read_changelog(spark, out, schema), C.SERIES_KEYS, [BATCH]).drop(BATCH)
