@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from tickframe.plans.macro import macro_by_release, with_release_day
-from tickframe.plans.model import walk_forward_report, walk_forward_split
+from tickframe.plans.model import baseline_report, stratified_split, walk_forward_report, walk_forward_split
 from tickframe.plans.research import RANKED, feature_rank_ic, trend_backtest
 
 DAY = dt.datetime(2025, 1, 1)
@@ -99,6 +99,21 @@ def test_walk_forward_scores(spark):
     assert len(empty) == 5 and all(r.train_rows == 0 and r.accuracy is None for r in empty)
 
 
+def test_baseline_learns_a_telling_feature(spark):
+    """The constant column teaches nothing, and the targets must not reach the model."""
+    rows = [("S", "1d", DAY + dt.timedelta(days=d), (1.0 if d % 4 else -3.0), 7.0, 0.5, int(d % 4 > 0)) for d in range(200)]
+    features = spark.createDataFrame(
+        rows, "symbol string, interval string, open_time timestamp, signal double, same double, target_return_next_1d double, label int")
+    split = stratified_split(features)
+    got = {r[0]: tuple(r)[1:] for r in baseline_report(split).collect()}
+    assert got == {"0": (1.0, 1.0, 1.0, 10), "1": (1.0, 1.0, 1.0, 30), "accuracy": (None, None, 1.0, 40),
+                   "macro avg": (1.0, 1.0, 1.0, 40), "weighted avg": (1.0, 1.0, 1.0, 40)}
+    # Without the signal every row gets the commoner label.
+    blind = {r[0]: tuple(r)[1:] for r in baseline_report(split.drop("signal")).collect()}
+    assert blind["0"] == (0.0, 0.0, 0.0, 10) and blind["1"] == (0.75, 1.0, pytest.approx(6 / 7), 30)
+    assert blind["accuracy"][2] == 0.75
+
+
 def test_figures_appear_when_released(spark):
     day = lambda d: dt.date(2025, 1, d)
     seen = spark.createDataFrame([

@@ -81,7 +81,10 @@ def _in_band(v: Column) -> Column:
 
 
 def sentiment_input_check(payloads: DataFrame) -> DataFrame:
-    """Rule counts over every decoded record, before cleaning."""
+    """Rule counts over every decoded record, before cleaning.
+
+    ``duplicate_date`` counts the records beyond one a date, undated ones included.
+    """
     recs = decode_sentiment_index(payloads)
     v = F.col("value")
     rules = [
@@ -90,7 +93,7 @@ def sentiment_input_check(payloads: DataFrame) -> DataFrame:
         ("out_of_range", F.count_if(v.isNotNull() & ~v.between(0, 100))),
         ("bad_label", F.count_if(~F.coalesce(strip_text("classification").isin(*LABELS), F.lit(False)))),
         ("between_bands", F.count_if(v.between(0, 100) & ~_in_band(v))),
-        ("duplicate_date", F.count_if(F.col("date").isNotNull()) - F.count_distinct("date")),
+        ("duplicate_date", F.count(F.lit(1)) - F.count_distinct("date")),
     ]
     return rule_table(recs, rules)
 
