@@ -98,9 +98,19 @@ def test_language_model_beats_word_counts(docs):
         assert found[r.doc_id].train_tokens == total
     unseen = [found[r.doc_id] for r in docs.where(~trained).collect()]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+    side_by_side = score_texts(docs, trained, trainer_words=5_000).where(~trained).agg(F.sum("score"), F.sum("base_score")).first()
+    assert side_by_side[0] > side_by_side[1]
     assert score_texts(docs.limit(0), trained).count() == 0
 
 
+def test_language_model_learns_from_every_text(spark):
+    # Each text repeats a sequence of its own, which only that text can teach.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(20)) + " ") for i in range(24)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text", F.repeat("text", 5_000))
+    for r in score_texts(docs, F.lit(True)).collect():
+        assert r.score > 0.5 * r.base_score
+
+
 def test_secrets_and_their_parts():
     # Credentials made up for the test.
     key = "aB3dE5gH7jK9mN1pQ3sT5"

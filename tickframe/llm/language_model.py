@@ -5,8 +5,9 @@ of their own, the others share classes by their last three bytes.  The two
 words before a position predict its class through the inner product of learned
 vectors, normalised over all classes; within a shared class, a word's
 probability follows its count, with one count added and one more unseen word.
-The vectors are trained by noise-contrastive estimation on a bounded sample of
-texts; the word counts come from all training texts.
+The vectors are trained by noise-contrastive estimation on all training texts:
+these are dealt over many tasks, each of which moves the vectors along its own
+texts, and after every round the results are averaged.
 
 Words are runs of anything but ASCII white space with A-Z lower-cased, and an
 end mark (the empty word) follows each text.
@@ -32,6 +33,9 @@ COMMON_WORDS = 1 << 16
 END = b""
 FLUSH_WORDS = 200_000
 CHUNK_WORDS = 200_000
+TRAINER_WORDS = 2_000_000
+ROUNDS = 8
+PIECES = 16
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -50,6 +54,7 @@ class WordClasses:
     classes: np.ndarray
     counts: np.ndarray
     mass: np.ndarray  # of each class: counts of its words, one more each, and one unseen word
+    frequency: np.ndarray  # of each class: counts of its words
 
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(position among the common words or -1, class) of each word."""
@@ -75,6 +80,9 @@ class BilinearModel:
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
+    def state(self) -> list[np.ndarray]:
+        return [self.before, self.place, self.after, self.bias]
+
     def context(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return self.before[last] * self.place[0] + self.before[earlier] * self.place[1]
 
@@ -90,7 +98,11 @@ class BilinearModel:
             scores = self.context(part // CLASSES, part % CLASSES) @ self.after.T + self.bias
             most = scores.max(axis=1, initial=-np.inf)
             flat[part] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
-        return (self.context(last, earlier) * self.after[word]).sum(axis=1) + self.bias[word] - flat[key]
+        found = self.bias[word] - flat[key]
+        for i in range(0, len(word), CHUNK_WORDS):
+            part = slice(i, i + CHUNK_WORDS)
+            found[part] += (self.context(last[part], earlier[part]) * self.after[word[part]]).sum(axis=1)
+        return found
 
 
 def contexts(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,45 +115,107 @@ def contexts(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndar
     return last, earlier
 
 
-def train_bilinear(texts: list[np.ndarray], end: int, dims: int = 32, noise: int = 128, batch: int = 512, steps: int = 4000) -> BilinearModel:
-    """Noise-contrastive estimation with noise drawn from the class frequencies.
+def learn(model: BilinearModel, seen: list[np.ndarray], texts: list[np.ndarray], end: int, share: np.ndarray,
+          examples: int, seed: list[int], noise: int = 128, batch: int = 512) -> None:
+    """Noise-contrastive estimation in place, with noise drawn from the class frequencies ``share``.
 
-    All examples of a batch share their noise words, so a step is a few small
-    matrix products; step sizes follow AdaGrad.
+    Every word is an example at least once, and equally often if ``examples``
+    asks for more than there are.  All examples of a batch share their noise
+    words, so a step is a few small matrix products; step sizes follow AdaGrad,
+    whose sums of squares are ``seen``.
     """
-    rng = np.random.default_rng(11)
-    words = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
-    share = (np.bincount(words, minlength=CLASSES) + 1) / (len(words) + CLASSES)
-    model = BilinearModel(*(x.astype(np.float32) for x in (
-        rng.normal(0, 0.1, (CLASSES, dims)), np.ones((2, dims)), rng.normal(0, 0.1, (CLASSES, dims)), np.log(share))))
-    if not len(words):
-        return model
+    rng = np.random.default_rng(seed)
+    words = np.concatenate(texts)
     last, earlier = contexts(words, np.cumsum([0, *map(len, texts[:-1])]), end)
+    order = rng.permutation(np.arange(max(len(words), examples)) % len(words))
     expected = np.log(noise * share).astype(np.float32)
-    state = [model.before, model.place, model.after, model.bias]
-    seen = [np.full_like(x, 1e-2) for x in state]
-    chosen = rng.choice(CLASSES, (steps, noise), p=share)
+    state = model.state()
+    column = np.arange(model.before.shape[1])
+    summed = lambda g, at, x: np.add.at(g.reshape(-1), (at[:, None] * len(column) + column).reshape(-1), x.reshape(-1))
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-    for step in range(steps):
-        rows = rng.integers(0, len(words), batch)
-        a, b, w, other = last[rows], earlier[rows], words[rows], chosen[step]
-        q = model.context(a, b)
-        real = 1 - sigmoid((q * model.after[w]).sum(axis=1) + model.bias[w] - expected[w])
-        false = -sigmoid(q @ model.after[other].T + model.bias[other] - expected[other])
-        to_q = real[:, None] * model.after[w] + false @ model.after[other]
+    for first in range(0, len(order), batch):
+        rows, other = order[first : first + batch], rng.choice(CLASSES, noise, p=share)
+        a, b, w = last[rows], earlier[rows], words[rows]
+        before_a, before_b, after_w, after_other = model.before[a], model.before[b], model.after[w], model.after[other]
+        q = before_a * model.place[0] + before_b * model.place[1]
+        real = 1 - sigmoid((q * after_w).sum(axis=1) + model.bias[w] - expected[w])
+        false = -sigmoid(q @ after_other.T + (model.bias[other] - expected[other]))
+        to_q = real[:, None] * after_w + false @ after_other
         grads = [np.zeros_like(x) for x in state]
-        np.add.at(grads[0], a, to_q * model.place[0])
-        np.add.at(grads[0], b, to_q * model.place[1])
-        grads[1][0], grads[1][1] = (to_q * model.before[a]).sum(axis=0), (to_q * model.before[b]).sum(axis=0)
-        np.add.at(grads[2], w, real[:, None] * q)
-        np.add.at(grads[2], other, false.T @ q)
+        summed(grads[0], a, to_q * model.place[0])
+        summed(grads[0], b, to_q * model.place[1])
+        grads[1][0], grads[1][1] = (to_q * before_a).sum(axis=0), (to_q * before_b).sum(axis=0)
+        summed(grads[2], w, real[:, None] * q)
+        summed(grads[2], other, false.T @ q)
         np.add.at(grads[3], w, real)
         np.add.at(grads[3], other, false.sum(axis=0))
         for x, g, s in zip(state, grads, seen):
-            g /= batch
+            g /= len(rows)
             s += g * g
             x += 0.05 * g / np.sqrt(s)
-    return model
+
+
+def _learned(start, share: np.ndarray, end: int, examples: int, turn: int):
+    """The vectors after one task's texts, in pieces that are averaged apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = sorted(c for batch in batches for c in batch.column(0).to_pylist())
+        if not packed:
+            return
+        texts = [np.frombuffer(c, dtype="<u2").astype(np.int64) for c in packed]
+        n = sum(map(len, texts))
+        arrays = [x.copy() for x in start.value]
+        learn(BilinearModel(*arrays[:4]), arrays[4:], texts, end, share, examples, [turn, n])
+        pieces = np.array_split(np.concatenate([x.reshape(-1) for x in arrays]), PIECES)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(range(PIECES), pa.int32()), pa.array([n] * PIECES, pa.int64()), pa.array([p.tobytes() for p in pieces], pa.binary())],
+            ["piece", "n", "numbers"])
+    return run
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of each piece over all tasks, weighted by their words."""
+    sums: dict[int, np.ndarray] = {}
+    words: Counter[int] = Counter()
+    for batch in batches:
+        for piece, n, numbers in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[piece] = sums.get(piece, 0) + n * np.frombuffer(numbers, dtype=np.float32).astype(np.float64)
+            words[piece] += n
+    means = [(sums[p] / words[p]).astype(np.float32).tobytes() for p in sums]
+    yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array(words.values(), pa.int64()), pa.array(means, pa.binary())],
+                                     ["piece", "n", "numbers"])
+
+
+def train_bilinear(texts: DataFrame, frequency: np.ndarray, end: int, trainer_words: int = TRAINER_WORDS, dims: int = 32) -> BilinearModel:
+    """Train on every row of ``texts`` (doc_id, classes).
+
+    There is one trainer for each ``trainer_words`` words, so each takes enough
+    steps and none takes more as the texts grow.  Trainers start every round
+    from the average of the last one and take up texts not used before.  Texts
+    too few for two trainers are used by one, again and again if need be.
+    """
+    spark = texts.sparkSession
+    rng = np.random.default_rng(11)
+    total = int(frequency.sum())
+    share = (frequency + 1) / (total + CLASSES)
+    arrays = [x.astype(np.float32) for x in (
+        rng.normal(0, 0.1, (CLASSES, dims)), np.ones((2, dims)), rng.normal(0, 0.1, (CLASSES, dims)), np.log(share))]
+    arrays += [np.full_like(x, 1e-2) for x in arrays]
+    trainers = max(1, total // trainer_words)
+    rounds, examples = (ROUNDS, 0) if trainers > 1 else (1, TRAINER_WORDS)
+    dealt = texts.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "classes"), F.lit(trainers * rounds)))
+    ends = np.cumsum([x.size for x in arrays])[:-1]
+    for turn in range(rounds if total else 0):
+        start = spark.sparkContext.broadcast(arrays)
+        schema = "piece int, n long, numbers binary"
+        pieces = (dealt.where(F.col("dealt") % rounds == turn)
+                  .repartitionById(trainers, F.floor(F.col("dealt") / rounds).cast("int")).select("classes")
+                  .mapInArrow(_learned(start, share, end, examples, turn), schema)
+                  .repartitionById(PIECES, F.col("piece")).mapInArrow(_averaged, schema).collect())
+        if pieces:
+            numbers = np.frombuffer(b"".join(bytes(r["numbers"]) for r in sorted(pieces, key=lambda r: r["piece"])), dtype=np.float32)
+            arrays = [x.reshape(old.shape) for x, old in zip(np.split(numbers, ends), arrays)]
+        start.unpersist()
+    return BilinearModel(*arrays[:4])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +231,55 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
-def _classes_of(shared):
+CODED_SCHEMA = ("row long, doc_id long, training boolean, n_tokens long, common long, log_counts double, log_inside double, "
+                "rare array<binary>, classes binary")
+
+
+def _coded(shared):
+    """Each text's word classes, and all parts of its scores that need no vectors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = shared.value
+        log_count, log_mass = np.append(np.log10(w.counts + 1.0), 0), np.where(np.arange(CLASSES) < OWN, 0, np.log10(w.mass))
         for batch in batches:
-            packed = [shared.value.of(tokens(t))[1].astype("<u2").tobytes() for t in text_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["classes"])
+            columns = [batch.column(name) for name in ("row", "doc_id", "training")]
+            chunk: list[list[bytes]] = []
+            size = done = 0
+            for i, text in enumerate(text_bytes(batch.column("text"))):
+                chunk.append(tokens(text))
+                size += len(chunk[-1])
+                if size < CHUNK_WORDS and i + 1 < len(batch):
+                    continue
+                flat = [t for text in chunk for t in text]
+                lengths = np.array(list(map(len, chunk)))
+                starts = np.cumsum(lengths) - lengths
+                at, classes = w.of(flat)
+                inside = np.where(classes < OWN, 0, log_count[at]) - log_mass[classes]
+                rare = np.flatnonzero(at < 0)
+                offsets = np.append(np.searchsorted(rare, starts), len(rare))
+                packed = [x.tobytes() for x in np.split(classes.astype("<u2"), starts[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    *(c.slice(done, len(chunk)) for c in columns), pa.array(lengths, pa.int64()),
+                    pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)), pa.array(np.add.reduceat(log_count[at], starts)),
+                    pa.array(np.add.reduceat(inside, starts)),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array([flat[i] for i in rare.tolist()], pa.binary())),
+                    pa.array(packed, pa.binary())],
+                    ["row", "doc_id", "training", "n_tokens", "common", "log_counts", "log_inside", "rare", "classes"])
+                done, chunk, size = done + len(chunk), [], 0
+    return run
+
+
+def _with_model_score(shared, end: int):
+    """Replace the classes of each text by their log10 probability."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            packed = batch.column("classes").to_pylist()
+            lengths = np.array(list(map(len, packed))) // 2
+            starts = np.cumsum(lengths) - lengths
+            classes = np.frombuffer(b"".join(packed), dtype="<u2").astype(np.int64)
+            own = shared.value.log_probabilities(*contexts(classes, starts, end), classes).astype(np.float64)
+            yield batch.drop_columns("classes").append_column("log_classes", pa.array(np.log10(np.e) * np.add.reduceat(own, starts)))
     return run
 
 
@@ -178,72 +296,45 @@ def common_words(counts: DataFrame) -> WordClasses:
     common = sorted(((r["n"], bytes(r["word"])) for r in rows), key=lambda x: (-x[0], x[1]))
     words, n = [w for _, w in common], np.array([n for n, _ in common], dtype=np.int64)
     classes = np.array([i if i < OWN else shared_class(w) for i, w in enumerate(words)], dtype=np.int64)
-    mass = np.ones(CLASSES)
+    mass, frequency = np.ones(CLASSES), np.zeros(CLASSES)
     ending = F.crc32(F.substring("word", -3, 3)) % SHARED
-    for r in counts.groupBy(ending.alias("ending")).agg(F.sum(F.col("n") + 1).alias("mass")).collect():
-        mass[OWN + r["ending"]] += r["mass"]
-    for w, c in zip(words[:OWN], n.tolist()):
+    for r in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        mass[OWN + r["ending"]] += r["n"] + r["kinds"]
+        frequency[OWN + r["ending"]] += r["n"]
+    for i, (w, c) in enumerate(zip(words[:OWN], n.tolist())):
         mass[shared_class(w)] -= c + 1
-    return WordClasses({w: i for i, w in enumerate(words)}, classes, n, mass)
+        frequency[shared_class(w)] -= c
+        frequency[i] = c
+    return WordClasses({w: i for i, w in enumerate(words)}, classes, n, mass, frequency)
 
 
-def score_texts(docs: DataFrame, training: Column, sample_words: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, trainer_words: int = TRAINER_WORDS) -> DataFrame:
     """One row per document with its log10 probability under the model and under word counts.
 
-    Learns from the rows where ``training`` holds.  Returns doc_id, n_tokens,
+    Learns from all rows where ``training`` holds.  Returns doc_id, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (add-one
     unigram) and score (the model).  A null text counts as empty, that is one
-    end mark.  Without training rows every class is equally likely.  About
-    ``sample_words`` words, in whole texts chosen by a hash, train the vectors.
+    end mark.  Without training rows every class is equally likely.  The vectors
+    are trained by one task for each ``trainer_words`` words.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    learned = docs.where(training)
-    counts = staged(learned.select("text").mapInArrow(_word_counts, "word binary, n long")
+    counts = staged(docs.where(training).select("text").mapInArrow(_word_counts, "word binary, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words = spark.sparkContext.broadcast(common_words(counts))
-    share = min(1.0, sample_words / max(total, 1))
-    chosen = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = learned.where(chosen).select("text").mapInArrow(_classes_of(words), "classes binary").collect()
     end = int(words.value.of([END])[1][0])
-    texts = [np.frombuffer(c, dtype="<u2").astype(np.int64) for c in sorted(bytes(r["classes"]) for r in sample)]
-    model = spark.sparkContext.broadcast(train_bilinear(texts, end))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, m = words.value, model.value
-        log_count, log_mass = np.append(np.log10(w.counts + 1.0), 0), np.where(np.arange(CLASSES) < OWN, 0, np.log10(w.mass))
-        for batch in batches:
-            columns = [batch.column("row"), batch.column("doc_id")]
-            chunk: list[list[bytes]] = []
-            size = done = 0
-            for i, text in enumerate(text_bytes(batch.column("text"))):
-                chunk.append(tokens(text))
-                size += len(chunk[-1])
-                if size < CHUNK_WORDS and i + 1 < len(batch):
-                    continue
-                flat = [t for text in chunk for t in text]
-                starts = np.cumsum([0, *map(len, chunk[:-1])])
-                at, classes = w.of(flat)
-                own = np.log10(np.e) * m.log_probabilities(*contexts(classes, starts, end), classes).astype(np.float64)
-                inside = np.where(classes < OWN, 0, log_count[at]) - log_mass[classes]
-                rare = np.flatnonzero(at < 0)
-                offsets = np.append(np.searchsorted(rare, starts), len(rare))
-                yield pa.RecordBatch.from_arrays([
-                    *(c.slice(done, len(chunk)) for c in columns), pa.array(list(map(len, chunk)), pa.int64()),
-                    pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)), pa.array(np.add.reduceat(log_count[at], starts)),
-                    pa.array(np.add.reduceat(own + inside, starts)),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array([flat[i] for i in rare.tolist()], pa.binary()))],
-                    ["row", "doc_id", "n_tokens", "common", "log_counts", "log_model", "rare"])
-                done, chunk, size = done + len(chunk), [], 0
-
-    scored = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, common long, log_counts double, log_model double, rare array<binary>"), "scores")
+    coded = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), training.alias("training"), "text")
+                   .mapInArrow(_coded(words), CODED_SCHEMA), "coded-texts")
+    model = spark.sparkContext.broadcast(
+        train_bilinear(coded.where("training").select("doc_id", "classes"), words.value.frequency, end, trainer_words))
     # Rare words are as many as the corpus has, so their counts come by a join.
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rare = (coded.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))
     log_rare = F.coalesce("log_rare", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    scored = coded.select("row", "doc_id", "n_tokens", "common", "log_counts", "log_inside", "classes").mapInArrow(
+        _with_model_score(model, end), "row long, doc_id long, n_tokens long, common long, log_counts double, log_inside double, log_classes double")
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        (F.col("log_model") + log_rare).alias("score"))
+        (F.col("log_classes") + F.col("log_inside") + log_rare).alias("score"))
