@@ -13,7 +13,7 @@ from tickframe.llm.byte_pair import encode_documents
 from tickframe.llm.language import fit_languages, keep_recognised
 from tickframe.llm.near_duplicates import drop_near_duplicates
 from tickframe.llm.secrets import mask_secrets
-from tickframe.llm.source_mix import in_mixed_order
+from tickframe.llm.source_mix import in_mixed_order, with_mix_places
 from tickframe.session import new_work_path
 
 
@@ -38,8 +38,9 @@ def balanced_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts, in the order of the mix."""
-    return encode_documents(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    """Encode the texts; sorting by slot, place and doc_id gives the order of the mix."""
+    coded = encode_documents(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return with_mix_places(coded, docs)
 
 
 STAGES = [

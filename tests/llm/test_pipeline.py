@@ -8,3 +8,13 @@ def test_copies_of_four_fifths_are_dropped(spark):
     texts = [(1, " ".join(words[:104])), (2, " ".join(words))]  # 100 of 122 shingles are shared
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.first_of_each_group(spark, docs, "").collect()] == [1]
+
+
+def test_result_tells_the_order_of_the_mix(spark):
+    texts = [(i, f"text {i} " * 2_000, f"s{i % 7 and 1}") for i in range(70)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.balanced_sources(spark, docs, "")
+    order = [r.doc_id for r in mixed.collect()]
+    shuffled = mixed.orderBy("doc_id")
+    found = corpus_pipeline.token_ids(spark, shuffled, "").orderBy("slot", "place", "doc_id")
+    assert [r.doc_id for r in found.collect()] == order

@@ -127,6 +127,17 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
             .withColumn("phase", phase).select("doc_id", "source", "block", slot.alias("slot"), "place"))
 
 
+def with_mix_places(rows: DataFrame, docs: DataFrame, **options) -> DataFrame:
+    """``rows`` with the slot and place that the mix of ``docs`` gives to their doc_id.
+
+    Sorting by slot, place and doc_id restores the mix from a table read in any order.
+    """
+    owner = "__mix_doc_id"
+    places = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias(owner)).agg(F.min(F.struct("slot", "place")).alias("at"))
+              .select(owner, "at.slot", "at.place"))
+    return rows.join(places, rows["doc_id"].eqNullSafe(F.col(owner))).drop(owner)
+
+
 def in_mixed_order(docs: DataFrame, partitions: int, **options) -> DataFrame:
     """The rows of ``docs``, partition after partition in the order of the mix.
 
