@@ -38,7 +38,10 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[3], rows[160]], SCHEMA).cache()
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def test_near_duplicates_match_all_pairs(spark, docs):
+    # Control characters put into words for the test; they do not end a word.
+    odd = ["one\x00two three four\x1b[0m five six seven", "\x01 \x1f\x1f a b c d e\x08f", "one two three four [0m five six seven"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 500)), "doc_id long, text string"))
     sets = {}
     for r in docs.collect():
         w = (r.text or "").encode().lower().split()

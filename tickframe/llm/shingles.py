@@ -36,7 +36,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def _hash_chunk(texts: list[bytes], width: int) -> list[np.ndarray]:
     buffer = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
-    ends = np.flatnonzero(buffer <= 32)
+    ends = np.flatnonzero((buffer == 32) | (buffer == 10))
     starts = np.concatenate([[0], ends[:-1] + 1])
     last_words = np.flatnonzero(buffer[ends] == 10)
     first_words = np.concatenate([[0], last_words[:-1] + 1])
