@@ -140,20 +140,17 @@ def test_personal_data(spark):
 
 
 def test_sources_stay_within_a_block_of_their_share(docs):
-    parts = source_mix.in_parts({"a": 0.5, "b": 0.3, "c": 0.2001, "d": 1e-9}, 1000)
-    slots = source_mix.one_period(parts, 1000)
-    assert sorted(s for own in slots.values() for s in own) == list(range(1000))
-    for source, own in slots.items():
-        placed = np.searchsorted(own, np.arange(1001))
-        assert np.abs(placed - np.arange(1001) * parts[source] / 1000).max() < 1
+    weights = {"a": 50_044, "b": 30_000, "c": 19_946, "d": 10}
+    plan = source_mix.schedule(weights, {s: 2 * w + 1 for s, w in weights.items()})
+    until = min(own[-1] for own in plan.values())
+    assert until > 180_000
+    for source, own in plan.items():
+        placed = np.searchsorted(own, np.arange(until + 1))
+        assert np.abs(placed * 100_000 - np.arange(until + 1) * weights[source]).max() < 100_000
     blocks = {"a": 7, "b": 400, "c": 31}
     plan = source_mix.schedule({"a": 1, "b": 1, "c": 2}, blocks)
-    used = []
-    for source, phases in plan.items():
-        for k in range(blocks[source]):
-            p = [p for p in phases if p.first <= k][-1]
-            used.append(p.start + (k - p.first) // len(p.offsets) * p.period + p.offsets[(k - p.first) % len(p.offsets)])
-    assert sorted(used) == list(range(438))
+    assert {s: len(own) for s, own in plan.items()} == blocks
+    assert sorted(slot for own in plan.values() for slot in own) == list(range(438))
     mixed = source_mix.in_mixed_order(docs, 3, block_chars=500)
     assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
     assert source_mix.mix_sources(docs.limit(0)).count() == 0

@@ -6,9 +6,8 @@ floor(k/w) and must be placed before slot ceil((k+1)/w).  Taking the released
 block with the earliest deadline for each slot keeps every source less than
 one block from its share at any time.
 
-Weights are fractions of a common period, so the schedule repeats, and one
-period of it gives the slot of any block by arithmetic: the documents are
-never scheduled one by one.  When a source runs out, the others share its
+Weights are taken as exact fractions, so the distance from the shares does not
+grow with the schedule.  Blocks are scheduled, never single documents.  When a source runs out, the others share its
 slots from there on in proportion to their weights.  Every document is placed
 exactly once.  A document longer than a block takes up the blocks it spans, and
 the slots of those that begin inside it stay empty.
@@ -17,65 +16,46 @@ the slots of those that begin inside it stay empty.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_right
-from dataclasses import dataclass
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-PERIOD = 1000
 BUCKET_DOCS = 2_000
 
 
-@dataclass
-class Phase:
-    """From block ``first`` on, a source's blocks take these slots of each period."""
-
-    first: int
-    start: int
-    period: int
-    offsets: list[int]
-
-
-def in_parts(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as whole parts of ``period``, at least one each."""
-    total = sum(weights.values())
-    parts = {s: max(1, int(w / total * period)) for s, w in weights.items()}
-    while (left := period - sum(parts.values())) != 0:
-        most = max(parts, key=lambda s: (weights[s] / total * period - parts[s]) * (1 if left > 0 else -(parts[s] > 1)))
-        parts[most] += 1 if left > 0 else -1
-    return parts
-
-
-def one_period(parts: dict[str | None, int], period: int) -> dict[str | None, list[int]]:
-    """Slots of each source's blocks in one period, by earliest deadline."""
-    blocks = sorted((k * period // n, -((k + 1) * -period // n), i, s) for i, (s, n) in enumerate(parts.items()) for k in range(n))
-    slots: dict[str | None, list[int]] = {s: [] for s in parts}
-    ready: list[tuple[int, int, str | None]] = []
-    at = 0
-    for slot in range(period):
-        while at < len(blocks) and blocks[at][0] <= slot:
-            heapq.heappush(ready, blocks[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[2]].append(slot)
-    return slots
-
+def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, list[int]]:
+    """The slot of each block of each source, by earliest deadline.
 
-def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, list[Phase]]:
-    """Each source's phases; a phase ends when a source has placed its last block."""
-    phases: dict[str | None, list[Phase]] = {s: [] for s in blocks}
-    placed = dict.fromkeys(blocks, 0)
-    start = 0
-    while active := [s for s in blocks if placed[s] < blocks[s]]:
-        period = max(PERIOD, 10 * len(active))
-        slots = one_period(in_parts({s: weights[s] for s in active}, period), period)
-        last = min((blocks[s] - placed[s] - 1) // len(slots[s]) * period + slots[s][(blocks[s] - placed[s] - 1) % len(slots[s])] for s in active)
-        for s in active:
-            phases[s].append(Phase(placed[s], start, period, slots[s]))
-            placed[s] += last // period * len(slots[s]) + bisect_right(slots[s], last % period)
-        start += last + 1
-    return phases
+    When a source has placed its last block, release times and deadlines of the
+    others start anew with the shares that are left.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    common = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * common) for s, w in exact.items()}
+    slots: dict[str | None, list[int]] = {s: [] for s in blocks}
+    slot = 0
+    while active := [s for s in blocks if len(slots[s]) < blocks[s]]:
+        total = sum(parts[s] for s in active)
+        placed = [0] * len(active)
+        waiting = [(0, i) for i in range(len(active))]
+        ready: list[tuple[int, int]] = []
+        start, ended = slot, False
+        while not ended:
+            while waiting and waiting[0][0] <= slot - start:
+                i = heapq.heappop(waiting)[1]
+                heapq.heappush(ready, (-((placed[i] + 1) * -total // parts[active[i]]), i))
+            i = heapq.heappop(ready)[1]
+            own = slots[active[i]]
+            own.append(slot)
+            placed[i] += 1
+            slot += 1
+            heapq.heappush(waiting, (placed[i] * total // parts[active[i]], i))
+            ended = len(own) == blocks[active[i]]
+    return slots
 
 
 def smoothed_weights(sizes: dict[str | None, int], power: float) -> dict[str | None, float]:
@@ -104,13 +84,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if missing := [s for s in totals if not weights.get(s, 0) > 0]:
         raise ValueError(f"no positive weight for sources {missing[:5]}")
     plan = schedule(weights, {s: (chars - 1) // block_chars + 1 for s, (chars, _) in totals.items()})
-    sources = spark.createDataFrame(
-        [(s, totals[s][1] // BUCKET_DOCS + 1, [(p.first, p.start, p.period, p.offsets) for p in phases]) for s, phases in plan.items()],
-        "source string, buckets long, phases array<struct<first: long, start: long, period: long, offsets: array<int>>>")
+    sources = spark.createDataFrame([(s, i, totals[s][1] // BUCKET_DOCS + 1) for i, s in enumerate(plan)], "s string, number long, buckets long")
+    slots = spark.createDataFrame(pa.table({
+        "number": pa.array([i for i, own in enumerate(plan.values()) for _ in own], pa.int64()),
+        "block": pa.array([k for own in plan.values() for k in range(len(own))], pa.int64()),
+        "slot": pa.array([slot for own in plan.values() for slot in own], pa.int64())}))
 
     # A source may hold a large part of all rows: running sums are taken in
     # buckets of it, each moved on by what the buckets before it hold.
-    dealt = (rows.join(F.broadcast(sources.select(F.col("source").alias("s"), "buckets")), F.col("source").eqNullSafe(F.col("s")))
+    dealt = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("s")))
              .withColumn("bucket", F.pmod(F.shiftrightunsigned("draw", 8), F.col("buckets"))))
     before = (dealt.groupBy("source", "bucket").agg(F.sum("chars").alias("chars"))
               .select("source", "bucket", F.coalesce(F.sum("chars").over(
@@ -119,12 +101,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     placed = dealt.withColumn("before", F.coalesce(F.sum("chars").over(inside), F.lit(0))).alias("d").join(
         before.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.bucket") == F.col("b.bucket")))
     position = F.col("before") + F.col("moved")
-    blocks = placed.select("doc_id", "d.source", F.floor(position / block_chars).alias("block"), (position % block_chars).alias("place"))
-    phase = F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("block")), -1)
-    turn, size = F.col("block") - F.col("phase.first"), F.size("phase.offsets")
-    slot = F.col("phase.start") + F.floor(turn / size) * F.col("phase.period") + F.element_at("phase.offsets", (turn % size + 1).cast("int"))
-    return (blocks.join(F.broadcast(sources.select(F.col("source").alias("s"), "phases")), F.col("source").eqNullSafe(F.col("s")))
-            .withColumn("phase", phase).select("doc_id", "source", "block", slot.alias("slot"), "place"))
+    blocks = placed.select("doc_id", "d.source", "number", F.floor(position / block_chars).alias("block"), (position % block_chars).alias("place"))
+    return blocks.join(slots, ["number", "block"]).select("doc_id", "source", "block", "slot", "place")
 
 
 def with_mix_places(rows: DataFrame, docs: DataFrame, **options) -> DataFrame:
