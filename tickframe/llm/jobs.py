@@ -15,6 +15,7 @@ from tickframe.llm.quality import judge_quality
 from tickframe.llm.secrets import find_secrets
 from tickframe.llm.source_mix import mix_sources
 from tickframe.llm.tables import read_table
+from tickframe.llm.token_counts import count_tokens
 from tickframe.llm.vector_search import nearest_vectors
 
 
@@ -96,3 +97,9 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held = held_out(F.col("doc_id"), 7)
     scores = score_texts(read_table(spark, data_dir, "documents"), ~held)
     return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is over the limit of tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
