@@ -11,6 +11,7 @@ from tickframe.llm.language import fit_languages, held_out, predict_languages
 from tickframe.llm.language_model import score_texts
 from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.personal_data import find_personal_data
+from tickframe.llm.phrases import find_phrases
 from tickframe.llm.quality import judge_quality
 from tickframe.llm.secrets import find_secrets
 from tickframe.llm.source_mix import mix_sources
@@ -103,3 +104,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512)
     """Size of every document in bytes and tokens, and whether it is over the limit of tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that keep together most."""
+    return find_phrases(read_table(spark, data_dir, "documents"))
