@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tickframe.llm.phrases import PARTITION_BITS, Summaries, find_phrases
+from tickframe.llm.phrases import PARTITIONS, REST_BITS, Summaries, find_phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"
 
@@ -50,18 +50,21 @@ def test_phrases_equal_a_full_count(spark):
 
 
 def test_frequent_keys_survive_full_summaries():
-    """Summaries far too small for all keys, merged, keep each frequent one."""
+    """Summaries far too small for all keys lose less than the threshold, and say how much."""
     rng = np.random.default_rng(1)
-    heavy = rng.integers(0, 1 << 64, 30, dtype=np.uint64)
-    keys = rng.permutation(np.concatenate([np.repeat(heavy, 200), rng.integers(0, 1 << 64, 60_000, dtype=np.uint64)]))
-    mass = np.bincount((keys >> np.uint64(64 - PARTITION_BITS)).astype(int), minlength=1 << PARTITION_BITS)
-    merged = Counter()
+    heavy = rng.integers(0, 1 << 42, 300, dtype=np.uint64)
+    keys = rng.permutation(np.concatenate([np.repeat(heavy, 200), rng.integers(0, 1 << 42, 300_000, dtype=np.uint64)]))
+    merged, lost = Counter(), np.zeros(PARTITIONS, dtype=int)
     for part in np.array_split(keys, 9):
-        summaries = Summaries(2 * mass // 200 + 1)
+        summaries = Summaries(2 * len(keys) // 200 // PARTITIONS + 1)
         for some in np.array_split(part, 5):
             summaries.add(some)
             summaries.settle()
         assert len(summaries.keys) < len(part) / 5
-        for batch in summaries.take():
-            merged.update(dict(zip(batch["key"].to_pylist(), batch["n"].to_pylist())))
-    assert all(merged[k] > 100 for k in heavy.view(np.int64).tolist())
+        for row in summaries.take().to_pylist():
+            lost[row["part"]] += row["lost"]
+            found = np.frombuffer(row["keys"], "<u4").astype(np.uint64) | np.uint64(row["part"] << REST_BITS)
+            merged.update(dict(zip(found.tolist(), np.frombuffer(row["counts"], "<u4").tolist())))
+    assert lost.max() < 200
+    for key in heavy.tolist():
+        assert merged[key] <= 200 + 1 and merged[key] + lost[key >> REST_BITS] >= 200

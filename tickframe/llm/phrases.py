@@ -8,22 +8,25 @@ frequent at all, and a fourth counts only those exactly:
 2. pairs of frequent words,
 3. runs of three to five words in which all neighbours are frequent pairs.
 
-In passes 2 and 3 each task keeps Misra-Gries summaries, one for each hash
-partition: counters by phrase, and when there are more than the partition's
-capacity, all of them shrink by the largest that is over it.  Summaries merge
-by adding their counters.  A shrinking by v takes v from over capacity many
-counters, so with a capacity of twice the partition's mass over the threshold
-a phrase loses less than half the threshold in all tasks together, and every
-frequent one survives.  The next pass gets the survivors as a bit filter of
-fixed size; what slips through only costs time.
-
-Phrases are told apart by 64-bit hashes of their words and language until the
-last pass, which groups them by their text.
+In these passes each task keeps Misra-Gries summaries, one for each hash
+partition: counters by phrase, and when there are more than its capacity, all
+of them shrink by the largest that is over it.  Summaries merge by adding their
+counters, and what each has lost adds up as well.  A shrinking by v takes v
+from over capacity many counters, so a capacity of twice the partition's share
+of the mass over the threshold keeps the loss near half the threshold.  A
+phrase whose counter and partition's loss together reach the threshold goes on;
+should a loss alone reach it, the pass is repeated with twice the capacity.  So
+every frequent phrase survives.  The next pass gets the survivors as a bit
+filter of fixed size; what slips through only costs time.
+
+Phrases are told apart by hashes of their words and language until the last
+pass, which groups them by their text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -43,7 +46,9 @@ CHUNK_BYTES = 1 << 21
 HELD_KEYS = 1 << 22
 HELD_PHRASES = 500_000
 
-PARTITION_BITS = 6
+# A summary's key is its hash partition, which is the same for all keys of a row, and 32 further bits.
+PARTITION_BITS, REST_BITS = 10, 32
+PARTITIONS = 1 << PARTITION_BITS
 FILTER_BITS = 27
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,25 +99,26 @@ def read_words(texts: list[bytes], languages: np.ndarray) -> Words:
 
 
 def runs_of(words: Words, joined: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, first words, keys) of all runs of words within which all neighbours are ``joined``.
-
-    The top bits of a key are those of its first word: the hash partition.
-    """
+    """(length, first words, keys) of all runs of words within which all neighbours are ``joined``."""
     n = len(words.keys)
     breaks = np.append(np.flatnonzero(~joined), n - 1)
     reach = np.repeat(breaks, np.diff(breaks, prepend=-1)) - np.arange(n) + 1
     at, key = np.arange(n), words.keys
-    top = np.uint64(64 - PARTITION_BITS)
     for length in range(2, max(lengths) + 1):
         more = reach[at] >= length
         at, key = at[more], key[more]
         key = key * _JOIN + words.keys[at + length - 1]
         if length in lengths:
-            yield length, at, (words.keys[at] >> top << top) | (mixed(key) >> np.uint64(PARTITION_BITS))
+            yield length, at, mixed(key)
+
+
+def short(keys: np.ndarray) -> np.ndarray:
+    """The bits of a hash that summaries and filters go by."""
+    return keys >> np.uint64(64 - PARTITION_BITS - REST_BITS)
 
 
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64((1 << FILTER_BITS) - 1)
+    place = short(keys) & np.uint64((1 << FILTER_BITS) - 1)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -127,46 +133,54 @@ def frequent_pairs(words: Words, known: np.ndarray, pairs: np.ndarray | None) ->
 
 
 class Summaries:
-    """Misra-Gries summaries of one task, one for each hash partition."""
+    """Misra-Gries summaries, one for each hash partition."""
 
-    def __init__(self, capacity: np.ndarray | None) -> None:
+    def __init__(self, capacity: int | None) -> None:
         self.capacity = capacity
         self.keys, self.counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
-        self.waiting: list[np.ndarray] = []
+        self.lost = np.zeros(PARTITIONS, dtype=np.int64)
+        self.waiting = [(self.keys, self.counts)]
         self.size = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(keys)
+    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+        """Add occurrences, or counters of another summary."""
+        if counts is None:
+            keys, counts = np.unique(keys, return_counts=True)
+        self.waiting.append((keys, counts))
         self.size += len(keys)
-        if self.size > HELD_KEYS:
+        if self.size > max(HELD_KEYS, len(self.keys)):
             self.settle()
 
     def settle(self) -> None:
-        """Count what waits, then shrink the summaries that are over their capacity."""
-        new, counts = np.unique(np.concatenate([*self.waiting, self.keys[:0]]), return_counts=True)
+        """Add up what waits, then shrink the summaries that are over their capacity."""
+        keys, counts = (np.concatenate(c) for c in zip((self.keys, self.counts), *self.waiting))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
         self.waiting, self.size = [], 0
-        at = np.searchsorted(self.keys, new)
-        old = np.append(self.keys, np.uint64(0))[at] == new
-        old &= at < len(self.keys)
-        self.counts[at[old]] += counts[old]
-        self.keys, self.counts = np.insert(self.keys, at[~old], new[~old]), np.insert(self.counts, at[~old], counts[~old])
         if self.capacity is None:
             return
-        partition = self.keys >> np.uint64(64 - PARTITION_BITS)
-        cuts = np.searchsorted(partition, np.arange(len(self.capacity) + 1, dtype=np.uint64)).tolist()
-        for begin, end, room in zip(cuts, cuts[1:], self.capacity.tolist()):
-            if end - begin > room:
-                counters = self.counts[begin:end]
-                counters -= np.partition(counters, end - begin - room - 1)[end - begin - room - 1]
+        cuts = np.searchsorted(self.keys, np.arange(PARTITIONS + 1, dtype=np.uint64) << np.uint64(REST_BITS))
+        for part in np.flatnonzero(np.diff(cuts) > self.capacity).tolist():
+            counters = self.counts[cuts[part] : cuts[part + 1]]
+            over = len(counters) - self.capacity - 1
+            least = np.partition(counters, over)[over]
+            counters -= least
+            self.lost[part] += least
         self.keys, self.counts = self.keys[self.counts > 0], self.counts[self.counts > 0]
 
-    def take(self) -> Iterator[pa.RecordBatch]:
-        """The summaries as rows; they start anew, since merged rows mean the same."""
+    def take(self) -> pa.RecordBatch:
+        """A row for each partition; the summaries start anew, since merged rows mean the same."""
         self.settle()
-        for i in range(0, len(self.keys), 1 << 18):
-            part = slice(i, i + (1 << 18))
-            yield pa.RecordBatch.from_arrays([pa.array(self.keys[part].view(np.int64)), pa.array(self.counts[part])], ["key", "n"])
+        cuts = np.searchsorted(self.keys, np.arange(PARTITIONS + 1, dtype=np.uint64) << np.uint64(REST_BITS)).tolist()
+        keys, counts = self.keys.astype("<u4").tobytes(), self.counts.astype("<u4").tobytes()
+        used = [p for p in range(PARTITIONS) if cuts[p] < cuts[p + 1] or self.lost[p]]
+        pack = lambda packed: pa.array([packed[4 * cuts[p] : 4 * cuts[p + 1]] for p in used], pa.binary())
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array(self.lost[used]), pack(keys), pack(counts)], ["part", "lost", "keys", "counts"])
         self.__init__(self.capacity)
+        return batch
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[str], np.ndarray]]:
@@ -195,18 +209,49 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], li
         yield texts, languages, np.array(hashes, dtype=np.int64).view(np.uint64)
 
 
-def _summed(docs: DataFrame, keys_of, capacity: np.ndarray | None) -> DataFrame:
-    """(key, n): merged summaries of the keys that ``keys_of`` finds in the words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_keys(docs: DataFrame, keys_of, mass: int | None, min_count: int) -> DataFrame:
+    """(key, n): every key that ``keys_of`` finds ``min_count`` times in the words, and perhaps some more.
+
+    ``mass`` bounds the occurrences of all keys; without it all are counted.
+    """
+    # Counters that fit into memory anyway are worth keeping.
+    capacity = None if mass is None else max(2 * mass // min_count, HELD_KEYS) // PARTITIONS + 1
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Summaries(capacity)
         for texts, _, languages in _chunks(batches):
             for keys in keys_of(read_words(texts, languages)):
-                found.add(keys)
+                found.add(short(keys))
             if len(found.keys) > 2 * HELD_KEYS:
-                yield from found.take()
-        yield from found.take()
-
-    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                yield found.take()
+        yield found.take()
+
+    def survivors(found: Summaries) -> pa.RecordBatch:
+        found.settle()
+        lost = int(found.lost.sum())  # of the one partition it holds
+        kept = found.counts + lost >= min_count
+        keys, counts = np.append(found.keys[kept].view(np.int64), -1), np.append(found.counts[kept], lost)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, current = Summaries(capacity), None
+        for batch in batches:
+            for part, lost, keys, counts in zip(*(batch.column(c) for c in ("part", "lost", "keys", "counts"))):
+                if (part := part.as_py()) != current:
+                    yield survivors(found)
+                    found, current = Summaries(capacity), part
+                keys = np.frombuffer(keys.as_py(), dtype="<u4").astype(np.uint64) | np.uint64(part << REST_BITS)
+                found.lost[part] += lost.as_py()
+                found.add(keys, np.frombuffer(counts.as_py(), dtype="<u4").astype(np.int64))
+        yield survivors(found)
+
+    while True:
+        summaries = docs.mapInArrow(summarise, "part int, lost long, keys binary, counts binary")
+        merged = summaries.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "key long, n long")
+        merged = staged(merged, "frequent")
+        if capacity is None or (merged.where("key < 0").agg(F.max("n")).first()[0] or 0) < min_count:
+            return merged.where("key >= 0")
+        capacity *= 2
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
@@ -230,38 +275,35 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     language = F.coalesce("lang", F.lit(NO_LANGUAGE))
     docs = docs.select("text", language.alias("lang"), F.xxhash64(language).alias("h"))
 
-    common = staged(_summed(docs, lambda words: [words.keys], None).where(F.col("n") >= min_count), "words")
+    common = frequent_keys(docs, lambda words: [words.keys], None, min_count)
     known = share(bit_filter(common))
-    # A phrase starts with a frequent word, whose count bounds the mass.
-    mass = np.zeros(1 << PARTITION_BITS, dtype=np.int64)
-    partition = F.shiftrightunsigned("key", 64 - PARTITION_BITS)
-    for part, n in common.groupBy(partition).agg(F.sum("n")).collect():
-        mass[part] = n
-    capacity = 2 * mass // min_count + 1
-    least = (min_count + 1) // 2
+    # A phrase starts with a frequent word.
+    mass = common.agg(F.sum("n")).first()[0] or 0
 
     def pairs_of(words: Words) -> Iterator[np.ndarray]:
         yield from (keys for _, _, keys in runs_of(words, frequent_pairs(words, known.value, None), [2]))
 
-    pairs = share(bit_filter(_summed(docs, pairs_of, capacity).where(F.col("n") >= least)))
+    pairs = share(bit_filter(frequent_keys(docs, pairs_of, mass, min_count)))
 
     def longer_of(words: Words) -> Iterator[np.ndarray]:
         joined = frequent_pairs(words, known.value, pairs.value)
         yield from (keys for _, _, keys in runs_of(words, joined, range(3, LONGEST + 1)))
 
-    longer = share(bit_filter(_summed(docs, longer_of, (LONGEST - 2) * capacity).where(F.col("n") >= least)))
+    longer = share(bit_filter(frequent_keys(docs, longer_of, (LONGEST - 2) * mass, min_count)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
         totals: dict[str, int] = {}
 
         def rows() -> pa.RecordBatch:
-            found = [*held.values(), *([lang, b"", 0, n] for lang, n in totals.items())]
-            columns = zip(*found) if found else [[]] * 4
-            kinds = [pa.string(), pa.binary(), pa.int32(), pa.int64()]
-            columns = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            return pa.RecordBatch.from_arrays([columns[0], columns[1].cast(pa.string()), *columns[2:]],
-                                              ["lang", "phrase", "words", "n"])
+            """What is held, a row for each hash partition; the totals are one more."""
+            keys = sorted(held)
+            found = [*(held[k] for k in keys), *([lang, b"", n] for lang, n in totals.items())]
+            ends = np.searchsorted(np.array(keys, dtype=np.uint64) >> np.uint64(64 - PARTITION_BITS), np.arange(PARTITIONS), side="right")
+            ends = pa.array(np.concatenate([[0], ends, [len(found)]]), pa.int32())
+            lang, phrase, n = (pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 3, (pa.string(), pa.binary(), pa.int64())))
+            lists = [pa.ListArray.from_arrays(ends, c) for c in (lang, phrase.cast(pa.string()), n)]
+            return pa.RecordBatch.from_arrays([pa.array(range(PARTITIONS + 1), pa.int32()), *lists], ["part", "lang", "phrase", "n"])
 
         for texts, languages, hashes in _chunks(batches):
             words = read_words(texts, hashes)
@@ -277,18 +319,39 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
                 keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                 for key, i, times in zip(keys.tolist(), at[first].tolist(), n.tolist()):
                     if (row := held.get(key)) is not None:
-                        row[3] += times
+                        row[2] += times
                     else:
                         spans = zip(words.starts[i : i + length].tolist(), words.ends[i : i + length].tolist())
-                        held[key] = [languages[owner[i]], b" ".join([words.text[a:b] for a, b in spans]), length, times]
+                        held[key] = [languages[owner[i]], b" ".join([words.text[a:b] for a, b in spans]), times]
             if len(held) > HELD_PHRASES:
                 yield rows()
                 held, totals = {}, {}
         yield rows()
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, words int, n long")
-    counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= min_count) | (F.col("words") == 0))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[str, str]] = Counter()
+        current = None
+
+        def rows() -> pa.RecordBatch:
+            found = [(lang, phrase, len(phrase.split(" ")) if phrase else 0, n) for (lang, phrase), n in counts.items()
+                     if n >= min_count or not phrase]
+            kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+            columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 4, kinds)]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+        for batch in batches:
+            for part, *lists in zip(*batch.columns):
+                if part.as_py() != current:
+                    yield rows()
+                    counts.clear()
+                    current = part.as_py()
+                for lang, phrase, n in zip(*(values.as_py() for values in lists)):
+                    counts[lang, phrase] += n
+        yield rows()
+
+    counted = docs.mapInArrow(count, "part int, lang array<string>, phrase array<string>, n array<long>")
+    return counted.repartition("part").sortWithinPartitions("part").mapInArrow(
+        add_up, "lang string, phrase string, words int, n long")
 
 
 def find_phrases(docs: DataFrame, min_count: int = 100, top: int = 2000) -> DataFrame:
