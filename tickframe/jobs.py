@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.quality import require_rows
+from tickframe.plans import activity as AC
 from tickframe.plans import approx as A
 from tickframe.plans import candles as C
 from tickframe.plans import incremental as I
 from tickframe.plans import macro as MA
 from tickframe.plans import market as M
 from tickframe.plans import model as ML
+from tickframe.plans import pairs as PA
 from tickframe.plans import reports as R
 from tickframe.plans import research as RE
 from tickframe.plans import sentiment as S
 from tickframe.plans import timed as TI
+from tickframe.plans import trade_moves as TM
 from tickframe.plans import trades as TR
 from tickframe.session import ensure_utc, new_work_path, shared_dir
 from tickframe.sources import payloads as P
@@ -331,6 +334,43 @@ def trade_candle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.trade_candle_check(seconds, trades_to_candles(spark, data_dir))
 
 
+def trade_price_moves(spark: SparkSession, data_dir: str, max_age: int = 60) -> DataFrame:
+    """Every trade beside the last candle that had closed before it."""
+    return TM.trade_price_moves(_raw(spark, data_dir, "trade_rows"), clean_candles(spark, data_dir), max_age)
+
+
+def volume_bars(spark: SparkSession, data_dir: str, bar_volume: float = 10) -> DataFrame:
+    """Bars of equal traded volume, so that busy hours get more of them."""
+    return TM.volume_bars(_raw(spark, data_dir, "trade_rows"), bar_volume)
+
+
+def trades_in_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was traded while candles were missing."""
+    return TM.trades_in_candle_gaps(_raw(spark, data_dir, "trade_rows"), clean_candles(spark, data_dir))
+
+
+def period_activity_summaries(spark: SparkSession, data_dir: str, store: str | None = None, periods=None) -> DataFrame:
+    """Save daily summaries of all candles, then answer periods from them alone."""
+    store = store or new_work_path(spark, "daily-summaries")
+    AC.save_daily_summaries(clean_candles(spark, data_dir), store)
+    return AC.period_activity(spark, store, periods)
+
+
+def volume_subtotals(spark: SparkSession, data_dir: str, groupings=AC.GROUPINGS) -> DataFrame:
+    """Traded volume by pair, interval and month with its subtotals."""
+    return AC.volume_subtotals(clean_candles(spark, data_dir), groupings)
+
+
+def candle_price_outliers(spark: SparkSession, data_dir: str, half_width: int = 72, threshold: float = 3) -> DataFrame:
+    """Closes far from those just before and after them."""
+    return PA.price_outliers(clean_candles(spark, data_dir), half_width, threshold)
+
+
+def undominated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pairs that no other beats on return, volatility and drawdown."""
+    return PA.undominated_pairs(clean_candles(spark, data_dir))
+
+
 def _daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series are keyed by interval, so daily features need daily candles only."""
     return C.candle_features(clean_candles(spark, data_dir).filter(F.col("interval") == "1d"))
