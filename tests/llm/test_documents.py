@@ -132,6 +132,8 @@ def test_personal_data(spark):
     # Addresses and numbers made up for the test.
     assert personal_data.strict_spans("a.b@c.org 10.0.0.1 x 4111111111111111 x +1 (555) 555-1234") == [
         ("email", 0, 9), ("ip", 10, 18), ("card", 21, 37), ("phone", 40, 57)]
+    padded = "1.2.3." + "0" * 5000
+    assert personal_data.strict_spans(f"{padded}1 x {padded}999") == [("ip", 0, len(padded) + 1)]
     assert personal_data.strict_spans("10.0.0.256 x 4111111111111112 x +1 23") == []
     texts = ["please call my phone (212) 555-1234 now", "order 12", "a@b.com", None, ""] * 20
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

@@ -11,6 +11,7 @@ from tickframe.llm.quality import judge_quality
 from tickframe.llm.vector_search import nearest_vectors
 
 PROSE = "the quick brown fox jumps over the lazy dog while nine old wizards watch from the hill"
+REORDERED = "nine old wizards watch the lazy dog from the hill while over the brown fox the quick one jumps"
 # Names that the operators use for columns of their own.
 CLASHING = "id long, component string, block string, slot long, spans string, kept boolean, score string, token_ids string"
 
@@ -18,7 +19,7 @@ CLASHING = "id long, component string, block string, slot long, spans string, ke
 @pytest.fixture(scope="module")
 def odd(spark):
     """Made-up documents; the password is invented as well."""
-    texts = [PROSE, PROSE, f"{PROSE} password = abcdef123456", None, "", " \n ", "7 8 9", PROSE.upper(), "hill " * 40_000]
+    texts = [PROSE, PROSE, f"{REORDERED} password = abcdef123456", None, "", " \n ", "7 8 9", PROSE.upper(), "hill " * 40_000]
     rows = [(i, t, "en" if i % 2 else None, None if i % 3 else "web", None) for i, t in enumerate(texts)]
     rows += [rows[0], (None, PROSE[::-1], None, None, None), (None, None, None, None, None)]
     names = [c.split()[0] for c in CLASHING.split(", ")]
@@ -55,7 +56,7 @@ def test_tables_without_turns_or_vectors(spark):
 def test_masking_changes_only_texts_with_secrets(odd):
     before, after = (sorted(map(tuple, d.collect()), key=str) for d in (odd, secrets.mask_secrets(odd)))
     changed = [(b, a) for b, a in zip(before, after) if b[:4] != a[:4]]
-    assert [(b[0], a[1]) for b, a in changed] == [(2, f"{PROSE} {secrets.MASK}")]
+    assert [(b[0], a[1]) for b, a in changed] == [(2, f"{REORDERED} {secrets.MASK}")]
 
 
 def test_recognised_documents_keep_their_columns(odd):

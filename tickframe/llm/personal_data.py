@@ -76,7 +76,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of what is personal data by its form."""
     spans = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part := p.lstrip("0")) < 4 and int(part or 0) < 256 for p in m[0].split("."))]
     spans += [("card", *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() > 15 and 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
