@@ -29,6 +29,7 @@ from tickframe.plans import timed as TI
 from tickframe.plans import trade_moves as TM
 from tickframe.plans import trades as TR
 from tickframe.session import ensure_utc, new_work_path, shared_dir
+from tickframe.sources import archives
 from tickframe.sources import payloads as P
 from tickframe.sources import sinks
 from tickframe.sources.responses import land_responses
@@ -139,6 +140,14 @@ def candle_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None =
     return sinks.read_csv_typed(spark, path, schema)
 
 
+def candle_archives(spark: SparkSession, data_dir: str, folder: str | None = None, symbols=None, intervals=None,
+                    first_month=None, last_month=None) -> DataFrame:
+    """Keep clean candles as monthly archive files and read those asked for as one table."""
+    folder = folder or new_work_path(spark, "candle-archives")
+    archives.write_archives(clean_candles(spark, data_dir), folder)
+    return archives.read_archives(spark, folder, symbols, intervals, first_month, last_month)
+
+
 def generic_dedupe_features(spark: SparkSession, data_dir: str, processed: str | None = None,
                             final: str | None = None) -> DataFrame:
     """Distinct raw line texts; the identity feature step; both stages saved as CSV."""
