@@ -15,6 +15,8 @@ from tickframe.session import shared_dir
 
 # Quantities count in whole units of this size.
 UNITS = 100_000_000
+# Busy hours hold too many trades for one task.
+TRADE_BLOCK_SECONDS = 300
 GAP_INTERVALS = ["1s", "1m", "1h", "4h", "1d"]
 
 
@@ -32,7 +34,8 @@ def trade_price_moves(lines: DataFrame, clean: DataFrame, max_age: int = 60) ->
     """
     seconds = clean.where((F.col("interval") == "1s") & is_finite("close")).select(
         "symbol", "open_time", "close_time", "close")
-    found = asof_join(timed_trades(lines), seconds, ["symbol"], "trade_time", "close_time", max_age, ties=["open_time"])
+    found = asof_join(timed_trades(lines), seconds, ["symbol"], "trade_time", "close_time", max_age, ["open_time"],
+                      block=TRADE_BLOCK_SECONDS)
     return found.select(
         "symbol", "trade_id", "trade_time", "price", "quantity", F.col("match.open_time").alias("candle_open_time"),
         F.col("match.close").alias("candle_close"), (F.col("price") / F.col("match.close") - 1).alias("price_move"))
