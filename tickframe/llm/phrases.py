@@ -256,7 +256,7 @@ def frequent_keys(docs: DataFrame, keys_of, mass: int | None, min_count: int) ->
 def bit_filter(keys: DataFrame) -> np.ndarray:
     """A bit for each of the keys, by their last bits.  Its size never depends on their number."""
     place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bit = F.expr(f"shiftleft(1L, cast(key & 63 as int))")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     rows = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
