@@ -115,44 +115,48 @@ def contexts(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndar
     return last, earlier
 
 
+def _summed(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the rows of ``x`` for each class in ``at``."""
+    total = np.zeros((CLASSES, x.shape[1]), dtype=np.float32)
+    np.add.at(total.reshape(-1), (at[:, None] * x.shape[1] + np.arange(x.shape[1])).reshape(-1), x.reshape(-1))
+    return total
+
+
 def learn(model: BilinearModel, seen: list[np.ndarray], texts: list[np.ndarray], end: int, share: np.ndarray,
-          examples: int, seed: list[int], noise: int = 128, batch: int = 512) -> None:
+          examples: int, seed: list[int], noise: int = 64, batch: int = 4096) -> None:
     """Noise-contrastive estimation in place, with noise drawn from the class frequencies ``share``.
 
     Every word is an example at least once, and equally often if ``examples``
     asks for more than there are.  All examples of a batch share their noise
     words, so a step is a few small matrix products; step sizes follow AdaGrad,
-    whose sums of squares are ``seen``.
+    whose sums of squares are ``seen``, and grow with the batch.  Few examples
+    make smaller batches, so that there are steps enough.
     """
     rng = np.random.default_rng(seed)
     words = np.concatenate(texts)
     last, earlier = contexts(words, np.cumsum([0, *map(len, texts[:-1])]), end)
     order = rng.permutation(np.arange(max(len(words), examples)) % len(words))
+    batch = min(batch, max(512, len(order) // 32))
     expected = np.log(noise * share).astype(np.float32)
     state = model.state()
-    column = np.arange(model.before.shape[1])
-    summed = lambda g, at, x: np.add.at(g.reshape(-1), (at[:, None] * len(column) + column).reshape(-1), x.reshape(-1))
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     for first in range(0, len(order), batch):
         rows, other = order[first : first + batch], rng.choice(CLASSES, noise, p=share)
-        a, b, w = last[rows], earlier[rows], words[rows]
-        before_a, before_b, after_w, after_other = model.before[a], model.before[b], model.after[w], model.after[other]
-        q = before_a * model.place[0] + before_b * model.place[1]
-        real = 1 - sigmoid((q * after_w).sum(axis=1) + model.bias[w] - expected[w])
-        false = -sigmoid(q @ after_other.T + (model.bias[other] - expected[other]))
+        a, b, w = last.take(rows), earlier.take(rows), words.take(rows)
+        after_w, after_other, bias = model.after.take(w, axis=0), model.after[other], model.bias - expected
+        q = (model.before * model.place[0]).take(a, axis=0) + (model.before * model.place[1]).take(b, axis=0)
+        real = 1 / (1 + np.exp(np.minimum((q * after_w).sum(axis=1) + bias.take(w), 30)))
+        false = -1 / (1 + np.exp(np.minimum(q @ -after_other.T - bias[other], 30)))
         to_q = real[:, None] * after_w + false @ after_other
-        grads = [np.zeros_like(x) for x in state]
-        summed(grads[0], a, to_q * model.place[0])
-        summed(grads[0], b, to_q * model.place[1])
-        grads[1][0], grads[1][1] = (to_q * before_a).sum(axis=0), (to_q * before_b).sum(axis=0)
-        summed(grads[2], w, real[:, None] * q)
-        summed(grads[2], other, false.T @ q)
-        np.add.at(grads[3], w, real)
-        np.add.at(grads[3], other, false.sum(axis=0))
+        to_last, to_earlier, to_after = _summed(to_q, a), _summed(to_q, b), _summed(real[:, None] * q, w)
+        to_bias = np.bincount(w, weights=real, minlength=CLASSES).astype(np.float32)
+        np.add.at(to_after, other, false.T @ q)
+        np.add.at(to_bias, other, false.sum(axis=0))
+        grads = [to_last * model.place[0] + to_earlier * model.place[1],
+                 np.stack([(to_last * model.before).sum(axis=0), (to_earlier * model.before).sum(axis=0)]), to_after, to_bias]
         for x, g, s in zip(state, grads, seen):
             g /= len(rows)
             s += g * g
-            x += 0.05 * g / np.sqrt(s)
+            x += batch / 5000 * g / np.sqrt(s)
 
 
 def _learned(start, share: np.ndarray, end: int, examples: int, turn: int):
