@@ -25,7 +25,7 @@ from tickframe.llm.tables import bound_batches
 ROLE, TEXT, END = MARKERS = ["<|role|>", "<|text|>", "<|end|>"]
 TRAINED_ROLE = "assistant"
 PIECE_CHARS = 1 << 20
-FORMATTED = "conv_id long, n_turns long, token_ids binary, loss_mask binary"
+FORMATTED = "conv_id long, piece int, n_turns long, token_ids binary, loss_mask binary"
 
 _tokenizers: dict[str, Tokenizer] = {}
 
@@ -90,18 +90,18 @@ def _formatter(shared: Broadcast[str]):
         tokenizer = chat_tokenizer(shared.value)
         done: list[tuple] = []
         piece: list[tuple[str, str]] = []
-        current, size = None, 0
+        current, size, number = None, 0, 0
 
         def rows() -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)],
-                                              ["conv_id", "n_turns", "token_ids", "loss_mask"])
+                                              ["conv_id", "piece", "n_turns", "token_ids", "loss_mask"])
 
         for batch in batches:
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if piece and (conv != current or size > PIECE_CHARS):
-                    done.append((current, len(piece), *encode_turns(piece, tokenizer)))
-                    piece, size = [], 0
+                    done.append((current, number, len(piece), *encode_turns(piece, tokenizer)))
+                    piece, size, number = [], 0, number + 1 if conv == current else 0
                 current = conv
                 piece.append((role or "", text or ""))
                 size += len(text or "")
@@ -109,20 +109,21 @@ def _formatter(shared: Broadcast[str]):
                 yield rows()
                 done = []
         if piece:
-            done.append((current, len(piece), *encode_turns(piece, tokenizer)))
+            done.append((current, number, len(piece), *encode_turns(piece, tokenizer)))
             yield rows()
 
     return run
 
 
 def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """(conv_id, n_turns, token_ids, loss_mask) of every conversation.
+    """(conv_id, piece, n_turns, token_ids, loss_mask) of every conversation.
 
     Needs columns ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow
     ``turn``, nulls first; equal turns follow role and text.  A null role or
     text counts as empty, and rows with a null conv_id form one conversation.
     A conversation of over a million characters comes as several rows of whole
-    turns, one after the other, so that memory stays bounded.
+    turns, so that memory stays bounded; joined in the order of ``piece``, from
+    0, their ids and masks are those of the whole.
     """
     return _ordered(turns).mapInArrow(_formatter(_shared_vocabulary(turns, tokenizer_file)), FORMATTED)
 

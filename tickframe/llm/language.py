@@ -98,55 +98,89 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's places in use, followed by their counts."""
     for batch in batches:
         counts = [letter_groups(t.as_py() or "") for t in batch.column(1)]
-        packed = [None if c is None else np.minimum(c, 65535).astype("<u2").tobytes() for c in counts]
+        packed = [None if c is None else np.stack([at := np.flatnonzero(c), np.minimum(c[at], 65535)]).astype("<u2").tobytes() for c in counts]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["lang", "counts"])
 
 
+def _dense(packed: list[bytes]) -> np.ndarray:
+    """One row of counts for each text packed by ``_sample_counts``."""
+    x = np.zeros((len(packed), PLACES), dtype=np.float32)
+    for row, text in zip(x, packed):
+        places, counts = np.frombuffer(text, dtype="<u2").reshape(2, -1)
+        row[places] = counts
+    return x
+
+
+def _floors(model: LanguageModel, sample: dict[str, list[bytes]]) -> np.ndarray:
+    """Cosine below which each centroid rejects a text, one value a language.
+
+    Texts of the other languages stand in for languages never learned.  The
+    floor lies halfway between the cosine that 19 of 20 of them stay below and
+    0.6 times what all but a hundredth of the language's own texts reach, but
+    never above the latter.  Without another language it is a quarter of theirs.
+    """
+    starts = np.unique(model.languages, return_index=True)[1]
+    own: list[float] = []
+    foreign: list[list[np.ndarray]] = [[] for _ in starts]
+    for i, lang in enumerate(sorted(sample)):
+        nearest = np.maximum.reduceat(model.vectors(_dense(sample[lang])) @ model.centroids.T, starts, axis=1)
+        own.append(float(np.quantile(nearest[:, i], 0.01)))
+        for j in range(len(starts)):
+            if j != i:
+                foreign[j].append(nearest[:, j])
+    floors = [min(0.6 * o, (0.6 * o + float(np.quantile(np.concatenate(f), 0.95))) / 2) if f else 0.25 * o for o, f in zip(own, foreign)]
+    return np.repeat(floors, np.diff([*starts, len(model.languages)]))
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = 500, clusters: int = 4) -> LanguageModel:
-    """Learn from columns ``doc_id``, ``text`` and ``lang``.
+    """Learn from columns ``text`` and ``lang``.
 
     Document frequencies come from all labelled texts.  The clusters of each
-    language are fitted on about ``sample_rows`` of its texts, chosen by a hash
-    of doc_id, which bounds what reaches this process.  Rows with a null lang
-    teach nothing.  A text is rejected when its cosine is below a quarter of what
-    all but a hundredth of the sample reach.
+    language are fitted on about ``sample_rows`` of its distinct texts, chosen
+    by a hash of the text, which bounds what reaches this process however often
+    a text is repeated.  Rows with a null lang or text teach nothing; without
+    any text that has a letter the model knows no language.
     """
     bound_batches(labelled.sparkSession)
-    labelled = labelled.where("lang is not null")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     docs = {r["place"]: r["n"] for r in labelled.select("text").mapInArrow(_document_frequencies, "place long, docs long")
             .groupBy("place").agg(F.sum("docs").alias("n")).collect()}
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n)))) if sizes else None
     if not docs:
         return LanguageModel(np.zeros(PLACES), np.zeros((0, PLACES)), [], np.zeros(0))
     frequency = np.zeros(PLACES)
     frequency[list(docs)] = list(docs.values())
     weights = (np.log((1 + frequency.max()) / (1 + frequency)) + 1).astype(np.float32)
 
-    chosen = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    sample: dict[str, list[np.ndarray]] = {}
-    for r in labelled.where(chosen).select("lang", "text").mapInArrow(_sample_counts, "lang string, counts binary").collect():
+    draw = F.xxhash64(F.lit(7), "text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n")).collect()
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_rows / max(r["n"], 1)))))
+    chosen = labelled.where(F.pmod(draw, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
+    sample: dict[str, list[bytes]] = {}
+    for r in chosen.mapInArrow(_sample_counts, "lang string, counts binary").collect():
         if r["counts"] is not None:
-            sample.setdefault(r["lang"], []).append(np.frombuffer(r["counts"], dtype="<u2"))
+            sample.setdefault(r["lang"], []).append(bytes(r["counts"]))
     model = LanguageModel(weights, np.zeros((0, PLACES)), [], np.zeros(0))
-    centroids, floors = [], []
+    if not sample:
+        return model
+    centroids = []
     for lang in sorted(sample):
-        x = model.vectors(np.array(sorted(sample[lang], key=bytes), dtype=np.float32))
-        own = cluster(x, clusters)
-        centroids.append(own)
-        floors += [0.25 * float(np.quantile((x @ own.T).max(axis=1), 0.01))] * len(own)
-        model.languages += [lang] * len(own)
-    model.centroids, model.floors = np.concatenate(centroids).astype(np.float32), np.array(floors)
+        sample[lang].sort()
+        centroids.append(cluster(model.vectors(_dense(sample[lang])), clusters))
+        model.languages += [lang] * len(centroids[-1])
+    model.centroids = np.concatenate(centroids).astype(np.float32)
+    model.floors = _floors(model, sample)
     return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, rejected) for every row of ``docs``.
 
-    Only the text decides.  ``score`` is the cosine with the nearest centroid.
-    A null text or one without a letter gets ``und``, score 0, and is rejected.
+    Only the text decides, so repeated rows and rows without an id each get
+    their own result.  ``score`` is the cosine with the nearest centroid.  A null
+    text or one without a letter gets ``und``, score 0, and is rejected.
     """
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -12,6 +12,7 @@ one small integer, so the model needs only the count of each such pattern.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.spans import Spans
 from tickframe.llm.tables import bound_batches, staged
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -27,7 +29,7 @@ LABELERS = 4
 CONTEXT = 40
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -57,18 +59,25 @@ def _digits(s: str) -> str:
     return re.sub(r"[^0-9]", "", s)
 
 
+def _local_start(text: str, free: int, at: int) -> int:
+    """Where the run of local-part characters before ``at`` begins, not before ``free``."""
+    reach = 64
+    while True:
+        begin = max(free, at - reach)
+        start = begin + len(text[begin:at].rstrip(_LOCAL))
+        if start > begin or begin == free:
+            return start
+        reach *= 2
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Local part, @ and domain; searching from each @ keeps long texts linear."""
+    """Local part, @ and domain; walking back from each @ keeps long texts linear."""
     free, at = 0, text.find("@")
     while at >= 0:
-        begin = max(free, at - 64)
-        local = _LOCAL.search(text, begin, at)
-        while local and local.start() == begin > free:
-            begin = max(free, at - 2 * (at - begin))
-            local = _LOCAL.search(text, begin, at)
-        domain = _DOMAIN.match(text, at + 1) if local else None
+        start = _local_start(text, free, at)
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
         if domain:
-            yield local.start(), domain.end()
+            yield start, domain.end()
             free = domain.end()
         at = text.find("@", max(at + 1, free))
 
@@ -100,8 +109,9 @@ def candidates(text: str) -> list[Span]:
     strict = strict_spans(text)
     loose: list[tuple[str, int, int]] = []
     if any(c.isdigit() for c in text) or "at" in text:
+        known = Spans((a, b) for _, a, b in strict)
         for kind, pattern in _LOOSE.items():
-            loose += [(kind, *m.span()) for m in pattern.finditer(text) if not any(m.start() < b and a < m.end() for _, a, b in strict)]
+            loose += [(kind, *m.span()) for m in pattern.finditer(text) if not known.meet(*m.span())]
     return [(k, a, b, _votes(text, k, a, b, True)) for k, a, b in strict] + [(k, a, b, _votes(text, k, a, b, False)) for k, a, b in loose]
 
 

@@ -10,13 +10,13 @@ the sorted positions with the scopes decides.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.spans import Spans
 from tickframe.llm.tables import bound_batches
 
 REACH = 200
@@ -67,19 +67,12 @@ def linked(plain: list[Span], weak: list[Span]) -> list[Span]:
     a weak login or endpoint needs a secret.  Parts inside a plain secret are
     already reported with it.
     """
-    weak = [w for w in weak if not any(w[0] < p[1] and p[0] < w[1] for p in plain)]
-    positions: dict[str, list[tuple[int, int]]] = {"secret": [], "identifier": [], "endpoint": []}
-    for start, end, kind in sorted(plain + weak):
-        positions[ROLES[kind]].append((start, end))
-
-    def near(start: int, end: int, role: str) -> bool:
-        found = positions[role]
-        at = bisect_left(found, (start, end))
-        return any(other != (start, end) and other[0] <= end + REACH and other[1] >= start - REACH
-                   for other in found[max(at - 1, 0) : at + 2])
-
+    known = Spans((start, end) for start, end, _ in plain)
+    weak = [w for w in weak if not known.meet(w[0], w[1])]
+    parts = {role: Spans((a, b) for a, b, kind in plain + weak if ROLES[kind] == role) for role in set(ROLES.values())}
     needs = {"key": ("identifier", "endpoint"), "login": ("secret",), "endpoint": ("secret",)}
-    return [w for w in weak if any(near(w[0], w[1], role) for role in needs[w[2]])]
+    # One more on both sides, so that a part exactly REACH characters away counts.
+    return [w for w in weak if any(parts[role].meet(w[0] - REACH - 1, w[1] + REACH + 1) for role in needs[w[2]])]
 
 
 def find_spans(text: str) -> list[Span]:
