@@ -40,3 +40,19 @@ def test_archives_give_back_what_was_saved(spark, scratch):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     with pytest.raises(FileNotFoundError):
         read_archives(spark, f"{scratch}/none")
+
+
+def test_a_pair_is_written_by_few_tasks(spark, scratch):
+    days = spark.range(40 * 600).selectExpr("id % 40 AS pair", "timestamp'2024-01-01' + make_interval(0, 0, 0, int(id / 40)) AS open_time")
+    made = {"symbol": F.format_string("P%02dUSDT", "pair"), "interval": F.lit("1d"), "close_time": F.col("open_time")}
+    clean = days.select(*[made.get(c, F.col(c) if c == "open_time" else F.lit(1.5)).alias(c) for c in CANDLE_COLUMNS])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_archives(clean, f"{scratch}/archive")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f.split("/")[-4:] for f in glob.glob(f"{scratch}/archive/*/*/*/*.csv.gz")]
+    assert len(files) == len({tuple(f[:3]) for f in files}) == 40 * 20
+    tasks = {f[3].split("-")[1] for f in files}
+    assert len(tasks) > 1
+    assert len({(f[0], f[3].split("-")[1]) for f in files}) < 40 + len(tasks)

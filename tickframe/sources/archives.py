@@ -31,7 +31,8 @@ def write_archives(clean: DataFrame, folder: str) -> None:
              for c in SLOTS]
     rows = clean.select(*cells, F.concat(F.lit(MARK), "symbol").alias("pair"), "interval", month)
     parts = ["pair", "interval", "archive_month"]
-    rows.repartition(*parts).sortWithinPartitions(*parts, "open_time").write.mode("append").partitionBy(*parts).option(
+    # Neighbouring files come from one task, so a finished write moves most pairs as whole folders.
+    rows.repartitionByRange(*parts).sortWithinPartitions(*parts, "open_time").write.mode("append").partitionBy(*parts).option(
         "compression", "gzip").csv(folder)
 
 
