@@ -22,17 +22,13 @@ from tickframe.sources import versioned as V
 INCREMENTAL_COLUMNS = ["symbol", "interval", "open_time", "close", "ema_72d", "volatility_72d", "target_return_next_1d"]
 
 
-def _usable_lines(lines: DataFrame, as_of=None) -> DataFrame:
-    return lines.filter(C.closed_filter(as_of)).filter(C.complete_filter())
-
-
 def update_features(spark: SparkSession, raw_new: DataFrame, store: str, as_of=None) -> int:
     """Merge new raw lines into the store and commit a new version; returns it."""
     current = V.latest_version(spark, store)
     lines = C.parse_kline_lines(raw_new)
     if current is not None:
         lines = lines.unionByName(V.read_version(spark, store, "waiting", current))
-    bars = keep_last(_usable_lines(lines, as_of), C.BAR_KEYS, "line_id")
+    bars = keep_last(lines, C.BAR_KEYS, "line_id", where=C.closed_filter(as_of) & C.complete_filter())
     shared_dir(spark)
     touched = bars.select(*C.SERIES_KEYS).distinct().checkpoint()
     version = 0 if current is None else current + 1
