@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.windows import PART_ROWS, window_any, window_deviation, window_mean, with_parts
+from tickframe.operators.windows import PART_ROWS, is_full, window_any, window_deviation, with_parts
 from tickframe.plans.candles import CANDLE_COLUMNS, feature_frame
 
 
@@ -20,22 +20,22 @@ def test_pooled_windows_equal_whole_ones(spark):
     df = spark.createDataFrame(list(enumerate(values)), "i int, x double").withColumn("k", F.lit(1))
     parts = with_parts(df, Window.partitionBy("k").orderBy("i"), 72, ["x"], ["x"], {"big": F.col("x") > 1e9})
     for n in (12, 24, 72):
-        got = parts.select("i", window_mean("x", n), window_deviation("x", n), window_any("big", n)).orderBy("i").collect()
-        for i, mean, deviation, big in got:
+        got = parts.select("i", is_full("x", n), window_deviation("x", n), window_any("big", n)).orderBy("i").collect()
+        for i, full, deviation, big in got:
             rows = values[max(0, i - n + 1):i + 1]
             assert big == (float("inf") in rows)
-            if len(rows) < n or None in rows:
-                assert mean is None and deviation is None
+            assert full == (len(rows) == n and None not in rows)
+            if not full:
+                assert deviation is None
             elif not big:
-                assert mean == pytest.approx(statistics.mean(rows), rel=1e-12)
                 assert deviation == pytest.approx(statistics.stdev(rows), rel=1e-9)
     with pytest.raises(ValueError):
-        window_mean("x", 13)
+        window_deviation("x", 13)
 
 
-def test_features_add_up_short_frames_only(spark):
+def test_only_plain_averages_take_long_frames(spark):
     kinds = {"symbol": "string", "interval": "string", "open_time": "timestamp", "close_time": "timestamp"}
     clean = spark.createDataFrame([], ", ".join(f"`{c}` {kinds.get(c, 'double')}" for c in CANDLE_COLUMNS))
     plan = feature_frame(clean, with_flags=True)._jdf.queryExecution().optimizedPlan().toString()
-    frames = [int(n) for n in re.findall(r"specifiedwindowframe\(RowFrame, -(\d+), currentrow", plan)]
-    assert frames and max(frames) < PART_ROWS
+    frames = re.findall(r"(\w+)\([^()]*\) windowspecdefinition\([^()]*specifiedwindowframe\(RowFrame, -(\d+), currentrow", plan)
+    assert {name for name, rows in frames if int(rows) >= PART_ROWS} == {"avg"}
