@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.plans import candles as C
 from tickframe.plans.feature_blocks import moving_average
+from tickframe.plans.model import stratified_split
 
 
 def bars(spark, rows: int):
@@ -43,3 +44,11 @@ def test_moving_average_follows_its_recurrence(span):
             state = value if math.isnan(state) else kept * state + (1 - kept) * value
         expected.append(state)
     np.testing.assert_allclose(moving_average(x, span), expected, rtol=1e-13)
+
+
+def test_reading_a_split_counts_nothing_again(spark):
+    rows = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 4 == 0).cast("int").alias("label"))
+    split = stratified_split(rows, keys=["k"])
+    assert "Aggregate" not in split._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.label, r.split): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    assert found == {(0, "train"): 600, (0, "test"): 150, (1, "train"): 200, (1, "test"): 50}
