@@ -306,7 +306,7 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str, share: float = 0.02)
 
 
 def approx_volatility_median_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.volatility_median_by_interval(candle_features(spark, data_dir))
+    return A.volatility_median_by_interval(candle_features(spark, data_dir, columns=["interval", "volatility_24d"]))
 
 
 # ------------------------------------------------------------------ model
