@@ -312,20 +312,18 @@ def approx_volatility_median_by_interval(spark: SparkSession, data_dir: str) ->
 # ------------------------------------------------------------------ model
 
 
-def _labelled_features(spark: SparkSession, data_dir: str, columns=C.FEATURE_COLUMNS) -> DataFrame:
-    """Candle features with a direction label, stored once by column: the split
-    reads keys and labels several times, and only the model reads the features."""
-    return _save(ML.label_direction(candle_features(spark, data_dir, columns=columns)), None, "labelled-features")
-
-
 def baseline_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    labelled = _labelled_features(spark, data_dir, [*C.BAR_KEYS, "target_return_next_1d"])
+    # The split reads keys and labels several times, so they are stored, by column.
+    features = candle_features(spark, data_dir, columns=[*C.BAR_KEYS, "target_return_next_1d"])
+    labelled = _save(ML.label_direction(features), None, "labelled-bars")
     split = ML.stratified_split(labelled, "label", test_share, seed)
     return split.select("symbol", "interval", "open_time", "label", "split")
 
 
 def baseline_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    split = ML.stratified_split(_labelled_features(spark, data_dir), "label").checkpoint()
+    shared_dir(spark)
+    features = ML.label_direction(candle_features(spark, data_dir)).checkpoint()
+    split = ML.stratified_split(features, "label").checkpoint()
     model_path = model_path or new_work_path(spark, "baseline-model")
     return ML.baseline_report(split, model_path)
 
