@@ -1,6 +1,10 @@
 """Stages of the document pipeline on built rows."""
 
+import tracemalloc
+
 import corpus_pipeline
+from tickframe.llm import shingles
+from tickframe.llm.source_mix import mix_sources
 
 
 def test_copies_of_four_fifths_are_dropped(spark):
@@ -18,3 +22,17 @@ def test_result_tells_the_order_of_the_mix(spark):
     shuffled = mixed.orderBy("doc_id")
     found = corpus_pipeline.token_ids(spark, shuffled, "").orderBy("slot", "place", "doc_id")
     assert [r.doc_id for r in found.collect()] == order
+
+
+def test_shingles_take_little_memory(monkeypatch):
+    monkeypatch.setattr(shingles, "_powers", {})
+    texts = (b" ".join(b"w%d" % i for i in range(n, n + 500)) for n in range(0, 1_000_000, 500))
+    tracemalloc.start()
+    assert sum(len(s) for s in shingles.shingle_sets(texts, 5)) == 2_000 * 496
+    assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    tracemalloc.stop()
+
+
+def test_mixing_starts_no_python_workers(spark):
+    docs = spark.range(9).selectExpr("id as doc_id", "'some text' as text", "cast(id % 3 as string) as source")
+    assert "ExistingRDD" not in mix_sources(docs)._jdf.queryExecution().toString()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.tables import bound_batches
 
 CHUNK_CHARS = 1 << 19
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 SHORT_WORD = 64
 _NEVER = 1 << 40
 
@@ -103,6 +103,7 @@ class BytePairCoder:
         self.words, self.all_words = word_pattern(0xFFFF), word_pattern(sys.maxunicode)
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.cache: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = _NEVER) -> np.ndarray:
         """Whether no merge of rank below ``before`` crosses from token a to b.
@@ -209,10 +210,14 @@ class BytePairCoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+            # Most words never come again, and those need no place in memory.
+            kept = self.met_again if len(self.met_again) < CACHED_WORDS // 2 else ()
+            self.cache, self.met_again = {w: self.cache[w] for w in kept}, set()
         parts = [self.split.split(t) if self.split else [t] for t in texts]
         words = [[self._split(p) for p in text[::2]] for text in parts]
-        new = set().union(*(w for text in words for w in text)).difference(self.cache)
+        distinct = set().union(*(w for text in words for w in text))
+        new = distinct.difference(self.cache)
+        self.met_again |= distinct - new
         if new:
             self._learn(list(new))
         known, out = self.cache.__getitem__, []

@@ -84,7 +84,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if missing := [s for s in totals if not weights.get(s, 0) > 0]:
         raise ValueError(f"no positive weight for sources {missing[:5]}")
     plan = schedule(weights, {s: (chars - 1) // block_chars + 1 for s, (chars, _) in totals.items()})
-    sources = spark.createDataFrame([(s, i, totals[s][1] // BUCKET_DOCS + 1) for i, s in enumerate(plan)], "s string, number long, buckets long")
+    # Arrow tables need no Python workers, which would stay in memory beside those of the other steps.
+    sources = spark.createDataFrame(pa.table({
+        "s": pa.array(plan, pa.string()),
+        "number": pa.array(range(len(plan)), pa.int64()),
+        "buckets": pa.array([totals[s][1] // BUCKET_DOCS + 1 for s in plan], pa.int64())}))
     slots = spark.createDataFrame(pa.table({
         "number": pa.array([i for i, own in enumerate(plan.values()) for _ in own], pa.int64()),
         "block": pa.array([k for own in plan.values() for k in range(len(own))], pa.int64()),

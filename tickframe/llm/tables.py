@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.session import new_work_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
