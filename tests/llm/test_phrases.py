@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tickframe.llm.phrases import PARTITIONS, REST_BITS, Summaries, find_phrases
+from tickframe.llm.phrases import PARTITIONS, REST_BITS, Summaries, find_phrases, partial_counts
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"
 
@@ -49,6 +49,14 @@ def test_phrases_equal_a_full_count(spark):
     assert find_phrases(docs).count() > 0 and find_phrases(docs.limit(0)).count() == 0
 
 
+def test_partial_counts_do_not_grow_with_the_splits(spark):
+    docs = spark.createDataFrame([("one two three", "en")] * 400, "text string, lang string").repartition(40)
+    rows = partial_counts(docs, 100).collect()
+    kinds = {(r.phrase, r.words) for r in rows}
+    assert len(kinds) == 7 and sum(r.n for r in rows) == 400 * 6 + 1200
+    assert len(rows) <= 7 * spark.sparkContext.defaultParallelism
+
+
 def test_frequent_keys_survive_full_summaries():
     """Summaries far too small for all keys lose less than the threshold, and say how much."""
     rng = np.random.default_rng(1)

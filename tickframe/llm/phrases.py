@@ -263,8 +263,8 @@ def bit_filter(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
-    """(lang, phrase, words, n): exact counts of all phrases of up to five words found ``min_count`` times.
+def partial_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, words, n): each task's counts of all phrases that may be found ``min_count`` times.
 
     The phrase of no words stands for the language and counts its words.
     """
@@ -324,8 +324,14 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
                 held, totals = {}, {}
         yield rows()
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, words int, n long")
-    counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    # Nearly every task meets nearly every frequent phrase and sends it once, so a
+    # task for each core sends far less than one for each split of the files.
+    return docs.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(count, "lang string, phrase string, words int, n long")
+
+
+def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, words, n): exact counts of all phrases of up to five words found ``min_count`` times."""
+    counted = partial_counts(docs, min_count).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= min_count) | (F.col("words") == 0))
 
 
